@@ -42,7 +42,7 @@ def count_in_range(df: DataFrame, *, key: str, time: str, lower: timedelta, uppe
                            F.lit(1).alias("__w"))
     both = queries.unionByName(contexts, allowMissingColumns=True)
     frame = Window.partitionBy("__k", "__b").orderBy("__t").rangeBetween(lo, hi)
-    counted = both.withColumn("__n", F.sum("__w").over(frame)).where(F.col("__row").isNotNull())
+    counted = both.withColumn("__n", F.coalesce(F.sum("__w").over(frame), F.lit(0))).where(F.col("__row").isNotNull())
     n = F.col("__n") - F.lit(1) if exclude_self and lo <= 0 <= hi else F.col("__n")
     result = counted.select(*[F.col(f"__row.{c}").alias(c) for c in cols], n.cast("bigint").alias(out))
     rest = df.where(~usable).select(*cols, F.lit(None).cast("bigint").alias(out))
