@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from runway.functions.text import strip
+
 
 def nan_to_null(x: Column) -> Column:
     """NaN is a missing value; Spark would otherwise compare it as larger than any number."""
@@ -18,7 +20,7 @@ def finite_or_null(x: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Decimal text as a double; unparseable text, NaN and infinities give NULL."""
-    s = F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    s = strip(text)
     return F.when(s.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
                   finite_or_null(s.try_cast("double")))
 

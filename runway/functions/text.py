@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Leading or trailing runs of tab, line feed, vertical tab, form feed, carriage return
+# and Unicode space separators (which include the plain space).
+WHITESPACE_EDGES = r"^[\t\n\x0B\f\r\p{Z}]+|[\t\n\x0B\f\r\p{Z}]+$"
+
+
 def strip(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks, Unicode spaces)."""
-    return F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.regexp_replace(text, WHITESPACE_EDGES, "")
 
 
 def strip_or_null(text: Column) -> Column:
