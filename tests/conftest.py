@@ -81,11 +81,25 @@ def rows_of(records) -> list[tuple]:
     return sorted(out, key=lambda t: tuple("" if x is None else str(x) for x in t))
 
 
-def assert_same(spark_df, con, sql: str, limit_report: int = 5):
-    got = rows_of(spark_df.collect())
+def _parse_json_cols(records, idx):
+    import json
+
+    out = []
+    for r in records:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True)
+        out.append(r)
+    return out
+
+
+def assert_same(spark_df, con, sql: str, limit_report: int = 5, json_cols=()):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    want = rows_of(cur.fetchall())
+    idx = [cols.index(c) for c in json_cols]
+    got = rows_of(_parse_json_cols(spark_df.collect(), idx))
+    want = rows_of(_parse_json_cols(cur.fetchall(), idx))
     assert spark_df.columns == cols, f"columns differ:\n{spark_df.columns}\n{cols}"
     if got != want:
         missing = [r for r in want if r not in set(got)][:limit_report]
