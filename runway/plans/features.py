@@ -11,6 +11,8 @@ from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,8 +51,18 @@ class FeatureVector(Transformer, MLReadable, MLWritable):
 
     Categorical inputs are replaced by their ordinal codes; differentials and
     weather indexes are computed before sanitising, so one missing side gives 0.
+    In 'columns' mode the output is the flight key, labels and 53 named
+    columns; in 'vector' mode every input column is kept and the inputs are
+    added as one ``features`` vector for a classifier.
     """
 
+    outputMode = Param(Params._dummy(), "outputMode", "'columns' or 'vector'", TypeConverters.toString)
+
+    def __init__(self, outputMode: str = "columns"):
+        super().__init__()
+        self._setDefault(outputMode="columns")
+        self._set(outputMode=outputMode)
+
     def write(self):
         self.scalars, self.tables = {}, {}
         return _FittedWriter(self)
@@ -59,7 +71,8 @@ class FeatureVector(Transformer, MLReadable, MLWritable):
     def read(cls):
         return _FittedReader(cls)
 
-    def _transform(self, df: DataFrame) -> DataFrame:
+    @staticmethod
+    def expressions(df: DataFrame) -> list:
         source = {"airline_name": F.col("airline_name_code"),
                   "origin_rain_intensity": F.col("origin_rain_intensity_code"),
                   "dest_rain_intensity": F.col("dest_rain_intensity_code")}
@@ -69,22 +82,31 @@ class FeatureVector(Transformer, MLReadable, MLWritable):
             source[f"{end}_weather_index"] = weather_index(F.col(f"{end}_wind_speed_kmph"),
                                                            F.col(f"{end}_precip_prob_pct"),
                                                            F.col(f"{end}_cloud_cover_pct"))
-        cols = [sanitize(source.get(name, F.col(name) if name in df.columns else F.lit(None))).alias(name)
+        return [sanitize(source.get(name, F.col(name) if name in df.columns else F.lit(None)))
                 for name in FEATURE_NAMES]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        exprs = self.expressions(df)
+        if self.getOrDefault("outputMode") == "vector":
+            return df.withColumn("features", array_to_vector(F.array(*exprs)))
         keep = [c for c in df.columns if c in FLIGHT_KEY + ["unique_key", "label_delay_min", "is_delayed", "is_severe"]]
-        return df.select(*keep, *cols)
+        return df.select(*keep, *[e.alias(n) for e, n in zip(exprs, FEATURE_NAMES)])
 
 
-def feature_pipeline(k: float = SMOOTHING_K) -> Pipeline:
-    """Smoothed delay -> group means -> route activity -> ordinal codes -> feature vector."""
-    return Pipeline(stages=[
+def feature_stages(k: float = SMOOTHING_K) -> list:
+    """Smoothed delay -> group means -> route activity -> ordinal codes."""
+    return [
         SmoothedMeanEncoder(groupCols=["airline_name", "route"], valueCol="delay_min",
                             outputCol="adjusted_delay_min", k=k),
         TargetMeanEncoder(groupings=TARGET_GROUPINGS, outputCols=TARGET_OUTPUTS, valueCol="adjusted_delay_min"),
         RouteActivity(),
         OrdinalEncoder(inputCols=ORDINAL_INPUTS, outputCols=ORDINAL_OUTPUTS),
-        FeatureVector(),
-    ])
+    ]
+
+
+def feature_pipeline(k: float = SMOOTHING_K, output_mode: str = "columns") -> Pipeline:
+    """The fitted encoders followed by the 53-value feature vector."""
+    return Pipeline(stages=feature_stages(k) + [FeatureVector(outputMode=output_mode)])
 
 
 def training_frame(tables: Tables) -> DataFrame:

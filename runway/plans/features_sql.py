@@ -157,3 +157,12 @@ FROM clean a LEFT JOIN clean b ON b.origin_iata = a.origin_iata
   AND b.sched_dep_time >= a.sched_dep_time - INTERVAL 3 HOUR AND b.sched_dep_time < a.sched_dep_time
 GROUP BY a.flight_id, a.sched_dep_time, a.origin_iata, a.dest_iata
 """
+
+CASCADE_SCORING_SQL = "WITH " + TRAINING_CTE + f""",
+feat AS (SELECT {KEY}, unique_key, {_feature_select()} FROM coded)
+SELECT {KEY}, unique_key,
+       CAST(CASE WHEN route_airline_adj_delay_mean > 15 THEN 2 ELSE 1 END AS INTEGER) AS stage,
+       CAST(CASE WHEN route_airline_adj_delay_mean > 15 THEN CASE WHEN origin_weather_index > 40 THEN 1 ELSE 0 END
+                 ELSE 0 END AS INTEGER) AS prediction
+FROM feat
+"""

@@ -84,3 +84,44 @@ movements AS (
 NORMALIZE_TRACKED_FEED_SQL = "WITH " + NORMALIZED_TRACKED_CTE + " SELECT * FROM tracked_norm"
 
 INGEST_TRACKED_FLIGHTS_SQL = "WITH " + NORMALIZED_TRACKED_CTE + " SELECT * FROM movements"
+
+
+def _evaluate_sql() -> str:
+    from runway.plans.core_sql import FLIGHTS_WITH_WEATHER_CTE
+
+    return "WITH " + FLIGHTS_WITH_WEATHER_CTE + "," + PREDICTION_TABLE_CTE + """,
+latest AS (
+  SELECT upper(unique_key) AS key_upper,
+         arg_max(stage, (predicted_at, stage, prediction)) AS stage,
+         arg_max(prediction, (predicted_at, stage, prediction)) AS prediction
+  FROM history GROUP BY 1
+),
+lab AS (
+  SELECT f.unique_key,
+         coalesce(CAST(ft.delay_min AS DOUBLE), (epoch_us(ft.actual_dep_time) - epoch_us(ft.sched_dep_time)) / 60000000.0) AS d
+  FROM fww f JOIN flight_table ft USING (flight_id, sched_dep_time, origin_iata, dest_iata)
+),
+m AS (
+  SELECT l.stage, l.prediction, CAST(b.d > 15 AS INTEGER) AS is_delayed, CAST(b.d > 30 AS INTEGER) AS is_severe
+  FROM lab b JOIN latest l ON l.key_upper = upper(b.unique_key)
+  WHERE b.d IS NOT NULL AND b.unique_key IS NOT NULL
+),
+c AS (
+  SELECT 1 AS stage,
+         count(*) FILTER (WHERE stage = 2 AND is_delayed = 1) AS tp, count(*) FILTER (WHERE stage = 2 AND is_delayed = 0) AS fp,
+         count(*) FILTER (WHERE stage <> 2 AND is_delayed = 1) AS fn, count(*) FILTER (WHERE stage <> 2 AND is_delayed = 0) AS tn
+  FROM m
+  UNION ALL
+  SELECT 2,
+         count(*) FILTER (WHERE prediction = 1 AND is_severe = 1), count(*) FILTER (WHERE prediction = 1 AND is_severe = 0),
+         count(*) FILTER (WHERE prediction <> 1 AND is_severe = 1), count(*) FILTER (WHERE prediction <> 1 AND is_severe = 0)
+  FROM m WHERE stage = 2
+)
+SELECT CAST(stage AS INTEGER) AS stage, tp, fp, fn, tn,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision
+FROM c
+"""
+
+
+EVALUATE_PREDICTIONS_SQL = _evaluate_sql()

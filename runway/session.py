@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "runway", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session configured the way the jobs expect.
 
     Times are interpreted in UTC and adaptive query execution is on, so
@@ -24,6 +24,8 @@ def build_session(app_name: str = "runway", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -23,7 +23,7 @@ def data_root() -> str:
 def spark():
     from runway.session import build_session
 
-    session = build_session("runway-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session("runway-tests", master="local[4]", shuffle_partitions=4, driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
