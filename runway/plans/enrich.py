@@ -45,8 +45,12 @@ def enriched_flights(tables: Tables, keep: list[str] | None = None) -> DataFrame
     ``keep`` carries extra flight-table columns (for example the delay) for
     training jobs, so they need no join back to the flight table.
     """
-    clean = clean_flights_from(flight_table(tables), keep=keep)
-    features = weather_features_for(tables)
+    return enrich_from(flight_table(tables), weather_features_for(tables), keep)
+
+
+def enrich_from(flights: DataFrame, features: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``enriched_flights`` for a given flight table and weather features."""
+    clean = clean_flights_from(flights, keep=keep)
     both = attach_dest_weather(attach_origin_weather(clean, features), features)
     both = with_keys(both.drop("origin_datetime", "dest_datetime"))
     return both.select(*ENRICHED_COLUMNS, *(keep or []))
