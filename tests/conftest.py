@@ -34,6 +34,12 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request) -> str:
+    """The sf0.01 tables and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -28,5 +28,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+def test_matches_reference_sql(spark, folder, name, job, sql):
+    assert_same(job(spark, folder), duck(folder), sql)
