@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runway.plans import flights, predictions, serving, weather
@@ -18,8 +19,7 @@ from tests.conftest import rows_of
 def _split(spark, src: str, order: str, parts: int, into: str) -> list[str]:
     """Write a table as ``parts`` files in ``order``, each in its own folder (for staged arrival)."""
     df = spark.read.parquet(src)
-    bounded = df.withColumn("__part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"])
-                                                           .Window.orderBy(order)))
+    bounded = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(order)))
     folders = []
     for i in range(1, parts + 1):
         path = os.path.join(into, f"part{i:02d}")
