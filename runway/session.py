@@ -40,8 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the folder the cluster configured (``spark.checkpoint.dir`` or an
-    earlier ``setCheckpointDir``). Only when none is configured, as in a local
-    test session, a fresh temporary folder is created and registered.
+    earlier ``setCheckpointDir``). Only a local session without one gets a
+    fresh temporary folder; on a cluster, executors could not share it, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="runway-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
