@@ -99,12 +99,13 @@ _cached: dict[str, np.ndarray] = {}
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span that depends on its bytes alone."""
+    """A 64-bit hash of each span of bytes or code points that depends on its content alone."""
     if len(_cached.get("up", ())) <= len(data):
         size = max(len(data), BLOCK_BYTES) + 1
         _cached.update(up=_powers(_BASE, size), down=_powers(_BASE_INVERSE, size))
+    values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data.astype(np.uint64) + np.uint64(1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _cached["up"][:len(data)], out=sums[1:])
+    np.cumsum(values * _cached["up"][:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _cached["down"][starts] + (ends - starts).astype(np.uint64))
 
 
