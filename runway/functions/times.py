@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,6 +85,8 @@ def to_instant(value) -> Column:
         return value
     if isinstance(value, str):
         return parse_iso_utc(F.lit(value))
+    if getattr(value, "tzinfo", None) is None and hasattr(value, "hour"):
+        value = value.replace(tzinfo=timezone.utc)
     return F.lit(value).cast("timestamp")
 
 

@@ -68,8 +68,21 @@ def load_airport_rows(uploads: DataFrame, airports: DataFrame, default_country:
         F.lit(None).cast("string").alias("city"), F.col("country").alias("country_code"),
         "latitude_deg", "longitude_deg", F.lit(None).cast("timestamp").alias("created_at"))
     table = airports.select(*AIRPORT_COLUMNS).unionByName(new_rows)
-    rejects = rejected.unionByName(clashed.select(*rejected.columns))
-    return table, rejects
+    rejects = rejected.unionByName(clashed.withColumn("reasons", F.array().cast("array<string>")).select(*rejected.columns))
+    return table, with_taken_codes(rejects, accepted)
+
+
+def with_taken_codes(rejects: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Adds the reasons that an earlier accepted row has taken a rejected row's codes, whatever else is wrong with it."""
+    columns = rejects.columns
+    own = F.struct("file_name", "row_num")
+    for code, reason in (("icao_u", "ICAO code already taken by an earlier row"),
+                         ("iata_u", "IATA code already taken by an earlier row")):
+        taken = accepted.select(F.col(code), own.alias("__taken"))
+        rejects = (rejects.join(taken, code, "left")
+                   .withColumn("reasons", F.when(F.col("__taken") < own, F.array_append("reasons", F.lit(reason)))
+                               .otherwise(F.col("reasons"))).select(*columns))
+    return rejects
 
 
 def with_uploaded_cities(airports: DataFrame, uploads: DataFrame) -> DataFrame:

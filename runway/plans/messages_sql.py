@@ -87,9 +87,9 @@ INGEST_TRACKED_FLIGHTS_SQL = "WITH " + NORMALIZED_TRACKED_CTE + " SELECT * FROM
 
 
 def _evaluate_sql() -> str:
-    from runway.plans.core_sql import FLIGHTS_WITH_WEATHER_CTE
+    from runway.plans.core_sql import FLIGHT_TABLE_CTE
 
-    return "WITH " + FLIGHTS_WITH_WEATHER_CTE + "," + PREDICTION_TABLE_CTE + """,
+    return "WITH " + FLIGHT_TABLE_CTE + "," + PREDICTION_TABLE_CTE + """,
 latest AS (
   SELECT upper(unique_key) AS key_upper,
          arg_max(stage, (predicted_at, stage, prediction)) AS stage,
@@ -97,9 +97,9 @@ latest AS (
   FROM history GROUP BY 1
 ),
 lab AS (
-  SELECT f.unique_key,
-         coalesce(CAST(ft.delay_min AS DOUBLE), (epoch_us(ft.actual_dep_time) - epoch_us(ft.sched_dep_time)) / 60000000.0) AS d
-  FROM fww f JOIN flight_table ft USING (flight_id, sched_dep_time, origin_iata, dest_iata)
+  SELECT airline_iata_code || '_' || strftime(sched_dep_time, '%Y-%m-%dT%H:%M:%SZ') || '_' || origin_iata || '_' || dest_iata AS unique_key,
+         coalesce(CAST(delay_min AS DOUBLE), (epoch_us(actual_dep_time) - epoch_us(sched_dep_time)) / 60000000.0) AS d
+  FROM flight_table
 ),
 m AS (
   SELECT l.stage, l.prediction, CAST(b.d > 15 AS INTEGER) AS is_delayed, CAST(b.d > 30 AS INTEGER) AS is_severe

@@ -90,7 +90,7 @@ def dedupe_messages(spark: SparkSession, root: str, output: str | None = None, c
 
 def _value(prefix: str) -> F.Column:
     b = F.col("button_id")
-    return F.when(b.startswith(prefix), F.regexp_replace(F.substring(b, len(prefix) + 1, 10_000), "_", " "))
+    return F.when(b.startswith(prefix), F.regexp_replace(F.substring(b, len(prefix) + 1, F.length(b)), "_", " "))
 
 
 def _fold(period: timedelta):
