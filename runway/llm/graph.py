@@ -23,17 +23,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
     edges = (edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
              .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct().checkpoint())
-    before = None
-    while True:
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if after == before or not after[0]:
-            break
-        before = after
+    while not _are_stars(edges):
         edges = _hang_smaller(_hang_larger(edges)).checkpoint()
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return stars.union(edges.select("low", "low").distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has smaller neighbours, exactly one, or larger ones."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        edges.select("low", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return roles.where("below + above > 1").isEmpty()
+
+
 def _hang_larger(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     smallest = edges.groupBy(F.col("high").alias("hub")).agg(F.min("low").alias("least"))

@@ -31,10 +31,11 @@ from runway.sources.tables import Tables
 
 SIGNATURE = 96
 ORDER_VALUES = 8
-FIRST_ORDERS = 24
-LATER_ORDERS = 32
-LATER_REACH = 8
+FIRST_ORDERS, FIRST_REACH, FIRST_VALUES = 24, 1, 40
+LATER_ORDERS, LATER_REACH, LATER_VALUES = 32, 8, SIGNATURE
 MIN_PREFIX = 2
+CONFIRMED_PER_PLACE = 2
+FILTER_BUCKETS = 1 << 20
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 2**32, (SIGNATURE, 1), dtype=np.uint32)
@@ -109,8 +110,8 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))], ["node", "shingles"])
 
 
-def _arrange(first_order: int, orders: int):
-    """Rows (place, node, component) of each node in each order; the place begins with the order's number."""
+def _arrange(first_order: int, orders: int, compared: int):
+    """Rows (place, node, component, values) of each node in each order; the place begins with the order's number."""
     picks = [np.random.default_rng(1000 + first_order + i).permutation(SIGNATURE)[:ORDER_VALUES]
              for i in range(orders)]
 
@@ -119,69 +120,84 @@ def _arrange(first_order: int, orders: int):
             if not len(batch):
                 continue
             values = _rows(batch.column(1), "<u4").astype(">u2")
+            sketch = _binary(values[:, :compared])
             for i, pick in enumerate(picks):
                 place = np.column_stack([np.full(len(batch), i, dtype=">u2"), values[:, pick]])
-                yield pa.RecordBatch.from_arrays([_binary(place), batch.column(0), batch.column(2)],
-                                                 ["place", "node", "component"])
+                yield pa.RecordBatch.from_arrays([_binary(place), batch.column(0), batch.column(2), sketch],
+                                                 ["place", "node", "component", "sketch"])
     return arrange
 
 
-def _neighbours(reach: int):
-    """Pairs of nodes of different components within ``reach`` places that share a prefix."""
+def _neighbours(reach: int, agreement: float):
+    """Pairs of nodes of different components within ``reach`` places that share a prefix and agree enough.
+
+    All neighbours are compared; the two that agree most at each place are worth
+    confirming in this order, while the others meet again in the next ones.
+    """
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
             if not len(batch):
                 continue
             new = (_rows(batch.column(0), ">u2"), _rows(batch.column(1), "S16")[:, 0],
-                   _rows(batch.column(2), "S16")[:, 0])
+                   _rows(batch.column(2), "S16")[:, 0], _rows(batch.column(3), ">u2"))
             seen = 0 if tail is None else len(tail[0])
-            place, node, component = new if tail is None else (np.concatenate(x) for x in zip(tail, new))
-            pairs = []
-            for step in range(1, min(reach, len(place) - 1) + 1):
+            place, node, component, sketch = new if tail is None else (np.concatenate(x) for x in zip(tail, new))
+            steps = min(reach, len(place) - 1)
+            agreed = np.zeros((steps, len(place)))
+            for step in range(1, steps + 1):
                 same = (place[step:, :MIN_PREFIX + 1] == place[:-step, :MIN_PREFIX + 1]).all(axis=1)
                 same &= component[step:] != component[:-step]
                 same[:max(seen - step, 0)] = False
                 at = np.flatnonzero(same)
-                pairs.append(np.column_stack([node[at], node[at + step]]))
-            tail = place[-reach:], node[-reach:], component[-reach:]
-            if pairs:
-                found = np.sort(np.concatenate(pairs), axis=1)
-                yield pa.RecordBatch.from_arrays([_binary(found[:, :1]), _binary(found[:, 1:])], ["a", "b"])
+                agreed[step - 1, at] = (sketch[at] == sketch[at + step]).mean(axis=1)
+            best = np.argsort(-agreed, axis=0, kind="stable")[:CONFIRMED_PER_PLACE]
+            rank, at = np.nonzero(np.take_along_axis(agreed, best, 0) >= agreement)
+            found = np.sort(np.column_stack([node[at], node[at + best[rank, at] + 1]]), axis=1)
+            tail = place[-reach:], node[-reach:], component[-reach:], sketch[-reach:]
+            yield pa.RecordBatch.from_arrays([_binary(found[:, :1]), _binary(found[:, 1:])], ["a", "b"])
     return neighbours
 
 
-def _agreement(threshold: float):
-    """Whether two signatures agree in so many values that the sets may reach the threshold."""
-    least = threshold - 4 * (threshold * (1 - threshold) / SIGNATURE) ** 0.5
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                equal = (_rows(batch.column(2), "<u4") == _rows(batch.column(3), "<u4")).mean(axis=1)
-                yield batch.select(["a", "b"]).filter(pa.array(equal >= least))
-    return agree
-
-
 def _store(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _candidates(nodes: DataFrame, first_order: int, orders: int, reach: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) of the nodes (node, signature, component) that may reach the threshold."""
-    places = nodes.mapInArrow(_arrange(first_order, orders), "place binary, node binary, component binary")
-    pairs = (places.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
-             .mapInArrow(_neighbours(reach), "a binary, b binary").distinct())
-    known = nodes.select("node", "signature")
-    both = (pairs.join(known.toDF("a", "signature_a"), "a").join(known.toDF("b", "signature_b"), "b")
-            .select("a", "b", "signature_a", "signature_b"))
-    return both.mapInArrow(_agreement(threshold), "a binary, b binary")
+def _candidates(nodes: DataFrame, first_order: int, orders: int, reach: int, compared: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of the nodes (node, signature, component) that may reach the threshold.
+
+    The share of equal signature values estimates the similarity; pairs more than four
+    standard deviations below the threshold are left out.
+    """
+    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / compared) ** 0.5
+    places = nodes.select("node", "signature", "component").mapInArrow(
+        _arrange(first_order, orders, compared), "place binary, node binary, component binary, sketch binary")
+    return _store(places.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
+                  .mapInArrow(_neighbours(reach, least), "a binary, b binary").distinct(), "candidates")
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose columns may occur in ``keys``, which has the same columns, without shuffling the rows.
+
+    Only hash buckets of the keys are broadcast, a million numbers at most. Some
+    other rows remain; with very many keys all do, and an exact join follows in any case.
+    """
+    def bucket(names: list[str]):
+        return F.pmod(F.xxhash64(*names), F.lit(FILTER_BUCKETS)).alias("bucket")
+
+    buckets = keys.select(bucket(keys.columns)).distinct()
+    return rows.withColumn("bucket", bucket(keys.columns)).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets have at least ``percent`` of their union in common."""
+    sets = _among(sets, _ends(pairs))
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     both = both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
@@ -208,16 +224,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = _store(described.where("n_shingles > 0").select(F.col("set_key").alias("node"), "signature", "doc_id", "text_key")
                    .dropDuplicates(["node"]), "distinct-sets")
 
-    candidates = _store(_candidates(nodes.select("node", "signature", F.col("node").alias("component")), 0,
-                                    FIRST_ORDERS, 1, percent / 100), "candidates")
-    involved = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
-    crowd = _store(nodes.join(involved, "node", "left_semi"), "involved-nodes")
-    chosen = crowd.select(F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key"), "node")
-    sets = _store(texts.join(chosen.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("chosen_id"))
-                             & (F.col("text_key") == F.col("chosen_key"))).select("node", "text")
-                  .mapInArrow(_with_sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "involved-sets")
-    links = _store(_confirmed(candidates, sets, percent), "links")
-    components = _grow(spark, crowd, sets, links, percent)
+    candidates = _candidates(nodes.withColumn("component", F.col("node")), 0, FIRST_ORDERS, FIRST_REACH, FIRST_VALUES, percent)
+    crowd = _store(_among(nodes, _ends(candidates)).join(_ends(candidates).distinct(), "node", "left_semi"), "involved-nodes")
+    chosen = crowd.select("doc_id", "text_key")
+    own = crowd.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "node")
+    sets = _store(_among(texts, chosen).join(own, F.col("doc_id").eqNullSafe(F.col("own_id"))
+                                             & (F.col("text_key") == F.col("own_key"))).select("node", "text")
+                  .mapInArrow(_with_sets, "node binary, shingles array<long>"), "involved-sets")
+    components = _grow(crowd.select("node", "signature"), sets, candidates, percent)
 
     labelled = (described.select("doc_id", "n_shingles", "set_key")
                 .join(components.toDF("set_key", "component"), "set_key", "left")
@@ -230,19 +244,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _grow(spark: SparkSession, crowd: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Components of the links after further passes over the crowd, until one finds no new link."""
-    components = connected_components(links)
+def _grow(crowd: DataFrame, sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the crowd: links among the candidates, then further passes until one finds no new link."""
+    nodes = crowd.withColumn("component", F.col("node"))
     order = FIRST_ORDERS
     while True:
-        nodes = (crowd.join(components, "node", "left")
-                 .select("node", "signature", F.coalesce("component", "node").alias("component")))
-        candidates = _candidates(nodes, order, LATER_ORDERS, LATER_REACH, percent / 100)
-        new = _store(_confirmed(candidates, sets, percent), "links")
-        if new.isEmpty():
-            return components
-        links = links.union(new)
-        components = connected_components(links)
+        links = _store(_confirmed(candidates, sets, percent), "links")
+        if links.isEmpty():
+            return nodes.select("node", "component")
+        known = nodes.select("node", "component")
+        joined = (links.join(known.toDF("a", "component_a"), "a").join(known.toDF("b", "component_b"), "b")
+                  .select("component_a", "component_b"))
+        merged = connected_components(joined).toDF("component", "merged")
+        nodes = _store(nodes.join(merged, "component", "left")
+                       .select("node", "signature", F.coalesce("merged", "component").alias("component")), "components")
+        candidates = _candidates(nodes, order, LATER_ORDERS, LATER_REACH, LATER_VALUES, percent)
         order += LATER_ORDERS
 
 
