@@ -34,7 +34,7 @@ ORDER_VALUES = 8
 FIRST_ORDERS, FIRST_REACH, FIRST_VALUES = 24, 1, 40
 LATER_ORDERS, LATER_REACH, LATER_VALUES = 32, 8, SIGNATURE
 MIN_PREFIX = 2
-CONFIRMED_PER_PLACE = 2
+CONFIRMED_PER_PLACE = 1
 FILTER_BUCKETS = 1 << 20
 
 _random = np.random.default_rng(7)
@@ -131,8 +131,8 @@ def _arrange(first_order: int, orders: int, compared: int):
 def _neighbours(reach: int, agreement: float):
     """Pairs of nodes of different components within ``reach`` places that share a prefix and agree enough.
 
-    All neighbours are compared; the two that agree most at each place are worth
-    confirming in this order, while the others meet again in the next ones.
+    All neighbours are compared by their signatures. At each place the one that agrees
+    most goes on to be confirmed; the others get their turn in other orders and passes.
     """
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
