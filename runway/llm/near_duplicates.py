@@ -111,7 +111,11 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _arrange(first_order: int, orders: int, compared: int):
-    """Rows (place, node, component, values) of each node in each order; the place begins with the order's number."""
+    """Rows (place, node, component, sketch) of each node in each order; the place begins with the order's number.
+
+    The sketch keeps the lowest byte of each compared value. Equal values stay equal,
+    and different ones look equal once in 256 cases.
+    """
     picks = [np.random.default_rng(1000 + first_order + i).permutation(SIGNATURE)[:ORDER_VALUES]
              for i in range(orders)]
 
@@ -120,7 +124,7 @@ def _arrange(first_order: int, orders: int, compared: int):
             if not len(batch):
                 continue
             values = _rows(batch.column(1), "<u4").astype(">u2")
-            sketch = _binary(values[:, :compared])
+            sketch = _binary(values[:, :compared].astype(np.uint8))
             for i, pick in enumerate(picks):
                 place = np.column_stack([np.full(len(batch), i, dtype=">u2"), values[:, pick]])
                 yield pa.RecordBatch.from_arrays([_binary(place), batch.column(0), batch.column(2), sketch],
@@ -140,7 +144,7 @@ def _neighbours(reach: int, agreement: float):
             if not len(batch):
                 continue
             new = (_rows(batch.column(0), ">u2"), _rows(batch.column(1), "S16")[:, 0],
-                   _rows(batch.column(2), "S16")[:, 0], _rows(batch.column(3), ">u2"))
+                   _rows(batch.column(2), "S16")[:, 0], _rows(batch.column(3), "u1"))
             seen = 0 if tail is None else len(tail[0])
             place, node, component, sketch = new if tail is None else (np.concatenate(x) for x in zip(tail, new))
             steps = min(reach, len(place) - 1)
