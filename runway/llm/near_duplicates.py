@@ -36,6 +36,7 @@ LATER_ORDERS, LATER_REACH, LATER_VALUES = 32, 8, SIGNATURE
 MIN_PREFIX = 2
 CONFIRMED_PER_PLACE = 1
 FILTER_BUCKETS = 1 << 20
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 2**32, (SIGNATURE, 1), dtype=np.uint32)
@@ -164,9 +165,20 @@ def _neighbours(reach: int, agreement: float):
 
 
 def _store(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """The table, written to the shared folder and read back.
+
+    The written table replaces the shuffles behind it, so Spark is told to delete
+    their files when the write ends. Otherwise those of all passes stay on disk.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(DELETE_SHUFFLES)
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def _candidates(nodes: DataFrame, first_order: int, orders: int, reach: int, compared: int, percent: int) -> DataFrame:
