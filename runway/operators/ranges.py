@@ -1,10 +1,10 @@
 """Counting rows of the same key inside a time range around each row.
 
-A range frame over one key would put a hot key in one task. Instead rows are
-bucketed by time and each row is copied, as a weight-1 context row, into every
-bucket whose rows can see it; each original row (weight 0) then sums the
-weights in its range frame inside its own (key, bucket) partition. The result
-is exact for any bucket width.
+Rows are first counted per key and distinct time, so the range frames run over
+those counts and never over the rows of a busy key. The counts are bucketed by
+time and copied into every bucket that can see them; each time then sums its
+range frame inside its own (key, bucket) partition, and the rows get the sum by
+a join on key and time. The result is exact for any bucket width.
 """
 
 from __future__ import annotations
@@ -29,21 +29,15 @@ def count_in_range(df: DataFrame, *, key: str, time: str, lower: timedelta, uppe
     are). Rows with a NULL key or time get NULL.
     """
     lo, hi, width = _micros(lower), _micros(upper), _micros(bucket)
-    cols = df.columns
-    usable = F.col(key).isNotNull() & F.col(time).isNotNull()
-    t = F.unix_micros(F.col(time))
-    base = df.where(usable)
-    queries = base.select(F.col(key).alias("__k"), t.alias("__t"),
-                          F.floor(t / F.lit(width)).alias("__b"), F.lit(0).alias("__w"),
-                          F.struct(*[F.col(c) for c in cols]).alias("__row"))
-    contexts = base.select(F.col(key).alias("__k"), t.alias("__t"),
-                           F.explode(F.sequence(F.floor((t - F.lit(hi)) / F.lit(width)),
-                                                F.floor((t - F.lit(lo)) / F.lit(width)))).alias("__b"),
-                           F.lit(1).alias("__w"))
-    both = queries.unionByName(contexts, allowMissingColumns=True)
+    t = F.col("__t")
+    per_time = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+                .groupBy(F.col(key).alias("__k"), F.col(time).alias("__time")).agg(F.count(F.lit(1)).alias("__w"))
+                .withColumn("__t", F.unix_micros("__time")))
+    spread = per_time.withColumn("__b", F.explode(F.sequence(F.floor((t - F.lit(max(hi, 0))) / F.lit(width)),
+                                                             F.floor((t - F.lit(min(lo, 0))) / F.lit(width)))))
     frame = Window.partitionBy("__k", "__b").orderBy("__t").rangeBetween(lo, hi)
-    counted = both.withColumn("__n", F.coalesce(F.sum("__w").over(frame), F.lit(0))).where(F.col("__row").isNotNull())
-    n = F.col("__n") - F.lit(1) if exclude_self and lo <= 0 <= hi else F.col("__n")
-    result = counted.select(*[F.col(f"__row.{c}").alias(c) for c in cols], n.cast("bigint").alias(out))
-    rest = df.where(~usable).select(*cols, F.lit(None).cast("bigint").alias(out))
-    return result.unionByName(rest)
+    own = 1 if exclude_self and lo <= 0 <= hi else 0
+    counted = (spread.withColumn("__n", F.coalesce(F.sum("__w").over(frame), F.lit(0)) - F.lit(own))
+               .where(F.col("__b") == F.floor(t / F.lit(width))).select("__k", "__time", "__n"))
+    return (df.join(counted, (F.col(key) == F.col("__k")) & (F.col(time) == F.col("__time")), "left")
+            .select(*df.columns, F.col("__n").cast("bigint").alias(out)))
