@@ -34,7 +34,6 @@ ORDER_VALUES = 8
 FIRST_ORDERS, FIRST_REACH, FIRST_VALUES = 24, 1, 40
 LATER_ORDERS, LATER_REACH, LATER_VALUES = 32, 8, SIGNATURE
 MIN_PREFIX = 2
-CONFIRMED_PER_PLACE = 1
 FILTER_BUCKETS = 1 << 20
 DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -136,8 +135,7 @@ def _arrange(first_order: int, orders: int, compared: int):
 def _neighbours(reach: int, agreement: float):
     """Pairs of nodes of different components within ``reach`` places that share a prefix and agree enough.
 
-    All neighbours are compared by their signatures. At each place the one that agrees
-    most goes on to be confirmed; the others get their turn in other orders and passes.
+    All neighbours are compared by their signatures, and every one that agrees enough goes on to be confirmed.
     """
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -148,17 +146,15 @@ def _neighbours(reach: int, agreement: float):
                    _rows(batch.column(2), "S16")[:, 0], _rows(batch.column(3), "u1"))
             seen = 0 if tail is None else len(tail[0])
             place, node, component, sketch = new if tail is None else (np.concatenate(x) for x in zip(tail, new))
-            steps = min(reach, len(place) - 1)
-            agreed = np.zeros((steps, len(place)))
-            for step in range(1, steps + 1):
+            pairs = [np.empty((0, 2), dtype="S16")]
+            for step in range(1, min(reach, len(place) - 1) + 1):
                 same = (place[step:, :MIN_PREFIX + 1] == place[:-step, :MIN_PREFIX + 1]).all(axis=1)
                 same &= component[step:] != component[:-step]
                 same[:max(seen - step, 0)] = False
                 at = np.flatnonzero(same)
-                agreed[step - 1, at] = (sketch[at] == sketch[at + step]).mean(axis=1)
-            best = np.argsort(-agreed, axis=0, kind="stable")[:CONFIRMED_PER_PLACE]
-            rank, at = np.nonzero(np.take_along_axis(agreed, best, 0) >= agreement)
-            found = np.sort(np.column_stack([node[at], node[at + best[rank, at] + 1]]), axis=1)
+                at = at[(sketch[at] == sketch[at + step]).mean(axis=1) >= agreement]
+                pairs.append(np.column_stack([node[at], node[at + step]]))
+            found = np.sort(np.concatenate(pairs), axis=1)
             tail = place[-reach:], node[-reach:], component[-reach:], sketch[-reach:]
             yield pa.RecordBatch.from_arrays([_binary(found[:, :1]), _binary(found[:, 1:])], ["a", "b"])
     return neighbours

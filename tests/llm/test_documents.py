@@ -10,12 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from runway.llm.languages import fit_languages, identify_languages
-from runway.llm.near_duplicates import near_duplicates
+from runway.llm.near_duplicates import _binary, _neighbours, near_duplicates
 from runway.llm.packing import pack_documents
 from runway.llm.quality_rules import ablation, passes, rule_ledger
 from runway.llm.section_tokens import section_tokens
@@ -68,6 +69,16 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert sorted(map(tuple, found)) == [(i, len(s), g, i == g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_every_neighbour_that_agrees_enough_is_confirmed():
+    nodes = np.array([[b"%016d" % i] for i in range(4)])
+    sketch = np.tile(np.arange(20, dtype=np.uint8), (4, 1))
+    sketch[2, :3], sketch[3, :15] = 99, 77
+    places = pa.RecordBatch.from_arrays([_binary(np.zeros((4, 9), ">u2")), _binary(nodes), _binary(nodes), _binary(sketch)],
+                                        ["place", "node", "component", "sketch"])
+    found = [(int(r["a"]), int(r["b"])) for b in _neighbours(3, 0.7)(iter([places])) for r in b.to_pylist()]
+    assert sorted(found) == [(0, 1), (0, 2), (1, 2)]
+
+
 def test_rule_measurements_equal_a_plain_count(docs, texts):
     found = {r.doc_id: r for r in rule_ledger(docs).collect()}
     for i, text in enumerate(texts):
