@@ -13,6 +13,10 @@ Neighbours in one order can hide each other inside a large group of similar
 texts. Further passes therefore sort the nodes that had candidates in new
 orders, look at wider neighbourhoods and skip pairs that are already in one
 component, until a pass finds no new link.
+
+What the orders missed is found by an exact join: two sets that reach the
+threshold share one of their rarest shingles. Only pairs of different
+components are joined, so the groups found before keep it small.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ FIRST_ORDERS, FIRST_REACH, FIRST_VALUES = 24, 1, 40
 LATER_ORDERS, LATER_REACH, LATER_VALUES = 32, 8, SIGNATURE
 MIN_PREFIX = 2
 FILTER_BUCKETS = 1 << 20
+SAMPLED_TEXTS, COMMON_SHINGLES = 20_000, 500_000
 DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _random = np.random.default_rng(7)
@@ -69,6 +74,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def set_key(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """What names a set: equal sets have equal keys."""
+    return np.sum(shingles, dtype=np.uint64), np.sum(mix(shingles ^ np.uint64(len(shingles))), dtype=np.uint64)
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     """Rows of a two-dimensional array as fixed-length byte strings."""
     rows = np.ascontiguousarray(rows)
@@ -90,8 +100,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes, keys, signatures = [], [], []
             for shingles in shingle_sets(block):
                 sizes.append(len(shingles))
-                keys.append((np.sum(shingles, dtype=np.uint64), np.sum(mix(shingles ^ np.uint64(len(shingles))),
-                                                                      dtype=np.uint64)))
+                keys.append(set_key(shingles))
                 signatures.append(signature(shingles))
             part = batch.slice(block.first, len(block))
             yield pa.RecordBatch.from_arrays(
@@ -110,6 +119,34 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))], ["node", "shingles"])
 
 
+def _rarest(common, percent: int):
+    """Rows (shingle, node, size, place) of the rarest shingles of each text, the first at place 1.
+
+    A set has ``percent`` % of its shingles in common with any other that reaches the
+    threshold, so one of those left over, and one more, is shared. ``common`` holds shingles
+    and how often a sample has them; this holds for any order, a good one makes few pairs.
+    """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = common.value
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                sets = [s for s in shingle_sets(block) if len(s)]
+                if not sets:
+                    continue
+                sizes = np.array([len(s) for s in sets])
+                taken = sizes - -(-percent * sizes // 100) + 1
+                chosen = []
+                for own, n in zip(sets, taken):
+                    at = np.searchsorted(known, own)
+                    chosen.append(own[np.argsort(np.where(known[at] == own, counts[at], 0), kind="stable")[:n]])
+                keys = np.repeat(np.array([set_key(s) for s in sets], dtype=np.uint64), taken, axis=0)
+                place = np.arange(1, taken.sum() + 1) - np.repeat(np.cumsum(taken) - taken, taken)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(chosen).view(np.int64)), _binary(keys), pa.array(np.repeat(sizes, taken)),
+                     pa.array(place)], ["shingle", "node", "size", "place"])
+    return rarest
+
+
 def _arrange(first_order: int, orders: int, compared: int):
     """Rows (place, node, component, sketch) of each node in each order; the place begins with the order's number.
 
@@ -216,6 +253,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the nodes, from the text that each was taken from."""
+    own = nodes.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "node")
+    return _store(_among(texts, nodes.select("doc_id", "text_key"))
+                  .join(own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
+                  .select("node", "text").mapInArrow(_with_sets, "node binary, shingles array<long>"), "involved-sets")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = 75) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and whether the row is kept.
@@ -238,12 +283,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     candidates = _candidates(nodes.withColumn("component", F.col("node")), 0, FIRST_ORDERS, FIRST_REACH, FIRST_VALUES, percent)
     crowd = _store(_among(nodes, _ends(candidates)).join(_ends(candidates).distinct(), "node", "left_semi"), "involved-nodes")
-    chosen = crowd.select("doc_id", "text_key")
-    own = crowd.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "node")
-    sets = _store(_among(texts, chosen).join(own, F.col("doc_id").eqNullSafe(F.col("own_id"))
-                                             & (F.col("text_key") == F.col("own_key"))).select("node", "text")
-                  .mapInArrow(_with_sets, "node binary, shingles array<long>"), "involved-sets")
-    components = _grow(crowd.select("node", "signature"), sets, candidates, percent)
+    grown = _grow(crowd.select("node", "signature"), _sets(texts, crowd), candidates, percent)
+    components = _complete(texts, nodes, grown, percent)
 
     labelled = (described.select("doc_id", "n_shingles", "set_key")
                 .join(components.toDF("set_key", "component"), "set_key", "left")
@@ -256,6 +297,64 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes with the components that the links join made one."""
+    known = nodes.select("node", "component")
+    joined = (links.join(known.toDF("a", "component_a"), "a").join(known.toDF("b", "component_b"), "b")
+              .select("component_a", "component_b"))
+    merged = connected_components(joined).toDF("component", "merged")
+    return _store(nodes.join(merged, "component", "left")
+                  .withColumn("component", F.coalesce("merged", "component")).select(nodes.columns), "components")
+
+
+def _common_shingles(texts: DataFrame, n_texts: int) -> list[np.ndarray]:
+    """Shingles that several of about 20,000 texts have, in order, and how many of these texts have each."""
+    sample = texts.where(F.pmod("text_key", F.lit(max(1, n_texts // SAMPLED_TEXTS))) == 0)
+    counted = (sample.select(F.lit(b"").alias("node"), "text").mapInArrow(_with_sets, "node binary, shingles array<long>")
+               .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 2")
+               .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    shingles = counted["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return [np.append(shingles[order], np.uint64(2**64 - 1)), np.append(counted["count"].to_numpy()[order], 0)]
+
+
+def _complete(texts: DataFrame, nodes: DataFrame, grown: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all nodes, after an exact join for the links that are still missing between components.
+
+    The smaller set of a pair needs fewer of its rarest shingles than the larger one. The
+    first shingle that both have leaves room for enough others after it, or the pair fails.
+    """
+    spark = texts.sparkSession
+    nodes_now = _store(nodes.join(grown, "node", "left").select(
+        "node", "doc_id", "text_key", F.coalesce("component", "node").alias("component")), "all-components")
+    common = spark.sparkContext.broadcast(_common_shingles(texts, nodes.count()))
+    rare = texts.select("text").mapInArrow(_rarest(common, percent), "shingle long, node binary, size long, place long")
+    named = F.xxhash64("node")
+    shared = _store(rare.groupBy("shingle").agg(F.min(named).alias("least"), F.max(named).alias("most"))
+                    .where("least != most").select("shingle"), "shared-shingles")
+    rare = _store(_among(rare, shared).join(shared, "shingle", "left_semi").distinct()
+                  .join(nodes_now.select("node", "component"), "node"), "rare-shingles")
+
+    smaller = rare.where(F.expr(f"{100 + percent} * (size - place + 1) >= {2 * percent} * size"))
+    meeting = (smaller.select("shingle", "component").distinct()
+               .join(rare.select("shingle", F.col("component").alias("other")).distinct(), "shingle")
+               .where("component != other"))
+    a = smaller.toDF(*(f"{c}_a" for c in smaller.columns))
+    b = rare.toDF(*(f"{c}_b" for c in rare.columns))
+    room = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + 1
+    pairs = (meeting.join(a, (F.col("shingle") == F.col("shingle_a")) & (F.col("component") == F.col("component_a")))
+             .join(b, (F.col("shingle") == F.col("shingle_b")) & (F.col("other") == F.col("component_b"))
+                   & (F.col("size_a") <= F.col("size_b"))
+                   & ((100 + percent) * room >= percent * (F.col("size_a") + F.col("size_b")))))
+    pairs = _store(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+                   .distinct(), "missing-candidates")
+    if pairs.isEmpty():
+        return nodes_now.select("node", "component")
+    involved = _store(_among(nodes_now, _ends(pairs)).join(_ends(pairs).distinct(), "node", "left_semi"), "involved-nodes")
+    links = _store(_confirmed(pairs, _sets(texts, involved), percent), "missing-links")
+    return _merged(nodes_now.select("node", "component"), links)
+
+
 def _grow(crowd: DataFrame, sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the crowd: links among the candidates, then further passes until one finds no new link."""
     nodes = crowd.withColumn("component", F.col("node"))
@@ -264,12 +363,7 @@ def _grow(crowd: DataFrame, sets: DataFrame, candidates: DataFrame, percent: int
         links = _store(_confirmed(candidates, sets, percent), "links")
         if links.isEmpty():
             return nodes.select("node", "component")
-        known = nodes.select("node", "component")
-        joined = (links.join(known.toDF("a", "component_a"), "a").join(known.toDF("b", "component_b"), "b")
-                  .select("component_a", "component_b"))
-        merged = connected_components(joined).toDF("component", "merged")
-        nodes = _store(nodes.join(merged, "component", "left")
-                       .select("node", "signature", F.coalesce("merged", "component").alias("component")), "components")
+        nodes = _merged(nodes, links)
         candidates = _candidates(nodes, order, LATER_ORDERS, LATER_REACH, LATER_VALUES, percent)
         order += LATER_ORDERS
 

@@ -54,7 +54,11 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize("search", [True, False])
+def test_near_duplicates_equal_all_pairs(docs, texts, search, monkeypatch):
+    """Also when the neighbours in the orders show no pair at all."""
+    if not search:
+        monkeypatch.setattr("runway.llm.near_duplicates._neighbours", lambda reach, agreement: lambda batches: iter(()))
     sets = []
     for text in texts:
         own = words((text or "").translate({c: c + 32 for c in range(65, 91)}))
