@@ -68,12 +68,28 @@ def decision(rule: Column, rules: dict[str, str]) -> Column:
     return reduce(lambda other, r: F.when(rule == r, F.lit(rules[r])).otherwise(other), rules, F.lit(None).cast("string"))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path from the root whose ``.`` and ``..`` parts have been followed."""
+    parts = F.split(path, "/", -1)
+    followed = F.aggregate(
+        F.slice(parts, 2, F.size(parts)), F.array(F.lit("")),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.concat(F.array_join(followed, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
 def _absolute(target: Column, page: Column) -> Column:
-    """A link target as a full URL; relative paths other than from the host's root are left out."""
+    """A link target as a full URL, relative ones from the page's own address; NULL for none and for ``mailto:`` and the like."""
     target = F.regexp_replace(target, "&amp;", "&")
     scheme = F.regexp_extract(page, r"^[^:]*:", 0)
-    return (F.when(F.instr(target, "://") > 0, target).when(target.startswith("//"), F.concat(scheme, target))
-            .when(target.startswith("/"), F.concat(scheme, F.lit("//"), host_of(page), target)))
+    path = F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.regexp_extract(path_of(page), r"^[\s\S]*/", 0)
+    start = F.when(path.startswith("/"), "").when(folder == "", "/").otherwise(folder)
+    full_path = F.when(path == "", path_of(page)).otherwise(_without_dots(F.concat(start, path)))
+    rest = F.substring(target, F.length(path) + 1, F.length(target))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target).when(target.startswith("//"), F.concat(scheme, target))
+            .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None).when(target.startswith("#"), page)
+            .otherwise(F.concat(scheme, F.lit("//"), host_of(page), full_path, rest)))
 
 
 def equivalent_urls(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -34,6 +34,18 @@ def test_decisions_follow_redirects_and_canonical_links(spark):
         (6, "notexample.com", "/de/1", "", "allow")]
 
 
+def test_relative_targets_start_from_the_page(spark):
+    cases = [("https://a.org/x/y?q=1", "page.html", "a.org/x/page.html"), ("https://a.org/x/y/", "../../../z/./w", "a.org/z/w"),
+             ("https://a.org/x/y?q=1#f", "?id=3&amp;p=../4", "a.org/x/y?id=3&p=../4"), ("https://a.org", "b/..", "a.org/"),
+             ("https://a.org/x/y", "/go?to=http://b.org/", "a.org/go?to=http://b.org/"), ("https://a.org/x", "mailto:me", None)]
+    for tag in ('<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'):
+        pages = spark.createDataFrame([(i, url, tag % target) for i, (url, target, _) in enumerate(cases)],
+                                      "page_id long, url string, html string")
+        edges = {(r.url, r.other) for r in equivalent_urls(pages).collect()}
+        assert {(url, other) for url, _, other in cases if other} <= edges
+        assert not any("mailto" in other for _, other in edges)
+
+
 def test_nearest_vectors_reach_the_recall_and_skip_unusable_rows(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 16)).astype(np.float32)
