@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm.languages import LEAST_SCORE, UNKNOWN, fit_languages, held_out, identify_languages
+from runway.llm.languages import UNKNOWN, fit_languages, held_out, identify_languages
 from runway.llm.near_duplicates import near_duplicates
 from runway.llm.packing import pack_documents
 from runway.llm.quality_rules import passes, rule_ledger
@@ -25,11 +25,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; ``lang`` keeps its value."""
+    """Drop documents without a letter, which have no language; ``lang`` keeps its value.
+
+    Without labels to learn from no text gets a language, and all with a letter stay.
+    """
     model = fit_languages(docs.where(~held_out()))
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.withColumn("judged", F.col("text")),
                                 model, {f"own_{c}": F.col(f"`{c}`") for c in docs.columns}, "judged")
-    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    kept = judged.where(F.col("lang_pred") != UNKNOWN)
     return kept.select(*(F.col(f"`own_{c}`").alias(c) for c in docs.columns))
 
 

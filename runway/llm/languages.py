@@ -24,7 +24,6 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 160
 SAMPLE_CHARACTERS = 400
 STRETCH = 256
-LEAST_SCORE = 0.01
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("a"):ord("z") + 1] = True

@@ -67,6 +67,16 @@ def test_nearest_vectors_reach_the_recall_and_skip_unusable_rows(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_texts_with_a_letter_have_a_language(spark):
+    texts = ["the road and the rain", "der Weg und der Regen", "the road und der Regen", None, "", "12 !?"]
+    for labels in (["en", "de", "en"], ["en", "en", "de"], [None] * 3):
+        rows = [(i, t, label) for i, (t, label) in enumerate(zip(texts * 4, (labels + [None] * 3) * 4))]
+        rows += [(i + 100, "the road and the rain", label and "xx") for i, _, label in rows[:3]]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        kept = corpus_pipeline.language_id(spark, docs, "").collect()
+        assert sorted(map(tuple, kept), key=lambda r: r[0]) == [r for r in rows if r[1] and r[1][0].isalpha()]
+
+
 def test_pipeline_stages_keep_columns_and_pack_what_remains(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     before = docs.count()
