@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm.languages import UNKNOWN, fit_languages, held_out, identify_languages
-from runway.llm.near_duplicates import near_duplicates
+from runway.llm.near_duplicates import without_near_duplicates
 from runway.llm.packing import pack_documents
 from runway.llm.quality_rules import passes, rule_ledger
 from runway.session import scratch_path
@@ -39,14 +39,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id; repeated ids stay once."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    return without_near_duplicates(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -261,19 +261,8 @@ def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
                   .select("node", "text").mapInArrow(_with_sets, "node binary, shingles array<long>"), "involved-sets")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    percent: int = 75) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id and whether the row is kept.
-
-    Texts are linked when the intersection of their shingle sets is at least
-    ``percent`` % of the union; a text of fewer than five words is one shingle.
-    ``component_id`` is the smallest id in the connected component and ``kept``
-    marks it. NULL texts and texts without words have no shingles and are linked
-    with nothing. Repeated rows and ids are judged by their own texts and keep
-    their rows; a NULL id is never the smallest, and a component of NULL ids
-    only has a NULL ``component_id`` and keeps its rows. Other columns are ignored.
-    """
-    spark = docs.sparkSession
+def _labelled(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_key, n_shingles and component, the key of a set of shingles."""
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"),
                         F.col(f"`{text_column}`").alias("text")).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     described = _store(texts.mapInArrow(
@@ -286,9 +275,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     grown = _grow(crowd.select("node", "signature"), _sets(texts, crowd), candidates, percent)
     components = _complete(texts, nodes, grown, percent)
 
-    labelled = (described.select("doc_id", "n_shingles", "set_key")
-                .join(components.toDF("set_key", "component"), "set_key", "left")
-                .withColumn("component", F.coalesce("component", "set_key")))
+    return (described.select("doc_id", "text_key", "n_shingles", "set_key")
+            .join(components.toDF("set_key", "component"), "set_key", "left")
+            .withColumn("component", F.coalesce("component", "set_key")).drop("set_key"))
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    percent: int = 75) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_shingles, component_id and whether the row is kept.
+
+    Texts are linked when the intersection of their shingle sets is at least
+    ``percent`` % of the union; a text of fewer than five words is one shingle.
+    ``component_id`` is the smallest id in the connected component and ``kept``
+    marks it. NULL texts and texts without words have no shingles and are linked
+    with nothing. Repeated rows and ids are judged by their own texts and keep
+    their rows; a NULL id is never the smallest, and a component of NULL ids
+    only has a NULL ``component_id`` and keeps its rows. Other columns are ignored.
+    """
+    labelled = _labelled(docs, id_column, text_column, percent)
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = F.col("n_shingles") == 0
     return (labelled.join(smallest, "component", "left")
@@ -297,6 +301,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` with one row of each component, and all rows without shingles.
+
+    The row with the smallest id stays, a NULL id being the largest. Rows are told apart by
+    id and text, so one id may have several texts; of equal ones any single row stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    rows = _store(_labelled(docs, id_column, text_column, percent).where("n_shingles > 0")
+                  .select("component", key.alias("key")), "labelled-rows")
+    first = rows.groupBy("component").agg(F.min("key").alias("first"))
+    dropped = rows.join(first, "component").where("key != first").select("key").distinct()
+    repeated = rows.groupBy("key").count().where("count > 1").select("key")
+
+    doc_id = F.col(f"`{id_column}`").cast("long")
+    keyed = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"), F.struct(
+        doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(f"`{text_column}`").alias("text_key")).alias("key"))
+    kept = keyed.join(dropped.hint("shuffle_hash"), "key", "left_anti")
+    if not repeated.isEmpty():
+        several = kept.join(repeated, "key", "left_semi").select("row", "key")
+        kept = kept.join(repeated, "key", "left_anti").select("row", "key").union(several.dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
 def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The nodes with the components that the links join made one."""
     known = nodes.select("node", "component")

@@ -77,6 +77,16 @@ def test_texts_with_a_letter_have_a_language(spark):
         assert sorted(map(tuple, kept), key=lambda r: r[0]) == [r for r in rows if r[1] and r[1][0].isalpha()]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, a), (2, a + " more"), (2, b), (2, c), (2, c), (3, b + " more"), (None, d), (None, d), (None, d + " more"),
+            (None, a), (None, None), (4, "")]
+    kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    kept = [tuple(r) for r in kept]
+    assert len(kept) == 6 and {(1, a), (2, b), (2, c), (None, None), (4, "")} < set(kept)
+    assert sum(i is None and (t or "").startswith("d0") for i, t in kept) == 1
+
+
 def test_pipeline_stages_keep_columns_and_pack_what_remains(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     before = docs.count()
