@@ -10,13 +10,8 @@ the number of texts. Candidates whose signatures agree enough are compared on
 their whole sets; links that hold join nodes into components.
 
 Neighbours in one order can hide each other inside a large group of similar
-texts. Further passes therefore sort the nodes that had candidates in new
-orders, look at wider neighbourhoods and skip pairs that are already in one
-component, until a pass finds no new link.
-
-What the orders missed is found by an exact join: two sets that reach the
-threshold share one of their rarest shingles. Only pairs of different
-components are joined, so the groups found before keep it small.
+texts, and signatures are estimates. An exact join on rare shingles therefore
+looks for links that are still missing between different components.
 """
 
 from __future__ import annotations
@@ -29,18 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm.graph import connected_components
-from runway.llm.words import LOWER, Block, blocks, find_words, mix, span_hashes, windows
-from runway.session import scratch_path
+from runway.llm.ngram_join import links_between_sets
+from runway.llm.shingles import set_number, shingle_sets
+from runway.llm.stored import stored
+from runway.llm.words import blocks
 from runway.sources.tables import Tables
 
 SIGNATURE = 96
 ORDER_VALUES = 8
-FIRST_ORDERS, FIRST_REACH, FIRST_VALUES = 24, 1, 40
-LATER_ORDERS, LATER_REACH, LATER_VALUES = 32, 8, SIGNATURE
+ORDERS, REACH, COMPARED_VALUES = 24, 1, 40
 MIN_PREFIX = 2
 FILTER_BUCKETS = 1 << 20
-SAMPLED_TEXTS, COMMON_SHINGLES = 20_000, 500_000
-DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 2**32, (SIGNATURE, 1), dtype=np.uint32)
@@ -48,23 +42,6 @@ _FACTOR = _random.integers(0, 2**32, (SIGNATURE, 1), dtype=np.uint32) | np.uint3
 _CHUNK = 16_384
 
 
-def shingle_sets(block: Block) -> Iterator[np.ndarray]:
-    """For each text of a block, the sorted hashes of its distinct shingles (ASCII case ignored)."""
-    data = LOWER[block.data]
-    words = find_words(block)
-    hashes = span_hashes(data, words.starts, words.ends)
-    shingles, first = windows(hashes, words.text)
-    bounds = np.searchsorted(words.text[first], np.arange(len(block) + 1))
-    word_bounds = np.searchsorted(words.text, np.arange(len(block) + 1))
-    for i in range(len(block)):
-        own = shingles[bounds[i]:bounds[i + 1]]
-        if not len(own) and word_bounds[i] < word_bounds[i + 1]:
-            few = hashes[word_bounds[i]:word_bounds[i + 1]]
-            own, _ = windows(few, np.zeros(len(few), np.int64), len(few))
-            own = mix(own + np.uint64(len(few)))
-        yield np.unique(own)
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The MinHash signature of a set: the smallest value under each of ``SIGNATURE`` hash functions."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -74,11 +51,6 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def set_key(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
-    """What names a set: equal sets have equal keys."""
-    return np.sum(shingles, dtype=np.uint64), np.sum(mix(shingles ^ np.uint64(len(shingles))), dtype=np.uint64)
-
-
 def _binary(rows: np.ndarray) -> pa.Array:
     """Rows of a two-dimensional array as fixed-length byte strings."""
     rows = np.ascontiguousarray(rows)
@@ -97,16 +69,15 @@ def _rows(column: pa.Array, dtype: str) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(2)):
-            sizes, keys, signatures = [], [], []
+            sizes, nodes, signatures = [], [], []
             for shingles in shingle_sets(block):
                 sizes.append(len(shingles))
-                keys.append(set_key(shingles))
+                nodes.append(set_number(shingles) if len(shingles) else None)
                 signatures.append(signature(shingles))
             part = batch.slice(block.first, len(block))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(sizes, pa.int64()),
-                 _binary(np.array(keys, dtype=np.uint64)), _binary(np.array(signatures))],
-                ["doc_id", "text_key", "n_shingles", "set_key", "signature"])
+                [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 _binary(np.array(signatures))], ["doc_id", "text_key", "n_shingles", "node", "signature"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,42 +90,13 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))], ["node", "shingles"])
 
 
-def _rarest(common, percent: int):
-    """Rows (shingle, node, size, place) of the rarest shingles of each text, the first at place 1.
-
-    A set has ``percent`` % of its shingles in common with any other that reaches the
-    threshold, so one of those left over, and one more, is shared. ``common`` holds shingles
-    and how often a sample has them; this holds for any order, a good one makes few pairs.
-    """
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = common.value
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                sets = [s for s in shingle_sets(block) if len(s)]
-                if not sets:
-                    continue
-                sizes = np.array([len(s) for s in sets])
-                taken = sizes - -(-percent * sizes // 100) + 1
-                chosen = []
-                for own, n in zip(sets, taken):
-                    at = np.searchsorted(known, own)
-                    chosen.append(own[np.argsort(np.where(known[at] == own, counts[at], 0), kind="stable")[:n]])
-                keys = np.repeat(np.array([set_key(s) for s in sets], dtype=np.uint64), taken, axis=0)
-                place = np.arange(1, taken.sum() + 1) - np.repeat(np.cumsum(taken) - taken, taken)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(chosen).view(np.int64)), _binary(keys), pa.array(np.repeat(sizes, taken)),
-                     pa.array(place)], ["shingle", "node", "size", "place"])
-    return rarest
-
-
-def _arrange(first_order: int, orders: int, compared: int):
-    """Rows (place, node, component, sketch) of each node in each order; the place begins with the order's number.
+def _arrange(orders: int, compared: int):
+    """Rows (place, node, sketch) of each node in each order; the place begins with the order's number.
 
     The sketch keeps the lowest byte of each compared value. Equal values stay equal,
     and different ones look equal once in 256 cases.
     """
-    picks = [np.random.default_rng(1000 + first_order + i).permutation(SIGNATURE)[:ORDER_VALUES]
-             for i in range(orders)]
+    picks = [np.random.default_rng(1000 + i).permutation(SIGNATURE)[:ORDER_VALUES] for i in range(orders)]
 
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,13 +106,12 @@ def _arrange(first_order: int, orders: int, compared: int):
             sketch = _binary(values[:, :compared].astype(np.uint8))
             for i, pick in enumerate(picks):
                 place = np.column_stack([np.full(len(batch), i, dtype=">u2"), values[:, pick]])
-                yield pa.RecordBatch.from_arrays([_binary(place), batch.column(0), batch.column(2), sketch],
-                                                 ["place", "node", "component", "sketch"])
+                yield pa.RecordBatch.from_arrays([_binary(place), batch.column(0), sketch], ["place", "node", "sketch"])
     return arrange
 
 
 def _neighbours(reach: int, agreement: float):
-    """Pairs of nodes of different components within ``reach`` places that share a prefix and agree enough.
+    """Pairs of nodes within ``reach`` places that share a prefix and agree enough.
 
     All neighbours are compared by their signatures, and every one that agrees enough goes on to be confirmed.
     """
@@ -179,52 +120,33 @@ def _neighbours(reach: int, agreement: float):
         for batch in batches:
             if not len(batch):
                 continue
-            new = (_rows(batch.column(0), ">u2"), _rows(batch.column(1), "S16")[:, 0],
-                   _rows(batch.column(2), "S16")[:, 0], _rows(batch.column(3), "u1"))
+            new = _rows(batch.column(0), ">u2"), batch.column(1).to_numpy(), _rows(batch.column(2), "u1")
             seen = 0 if tail is None else len(tail[0])
-            place, node, component, sketch = new if tail is None else (np.concatenate(x) for x in zip(tail, new))
-            pairs = [np.empty((0, 2), dtype="S16")]
+            place, node, sketch = new if tail is None else (np.concatenate(x) for x in zip(tail, new))
+            pairs = [np.empty((0, 2), np.int64)]
             for step in range(1, min(reach, len(place) - 1) + 1):
                 same = (place[step:, :MIN_PREFIX + 1] == place[:-step, :MIN_PREFIX + 1]).all(axis=1)
-                same &= component[step:] != component[:-step]
                 same[:max(seen - step, 0)] = False
                 at = np.flatnonzero(same)
                 at = at[(sketch[at] == sketch[at + step]).mean(axis=1) >= agreement]
                 pairs.append(np.column_stack([node[at], node[at + step]]))
             found = np.sort(np.concatenate(pairs), axis=1)
-            tail = place[-reach:], node[-reach:], component[-reach:], sketch[-reach:]
-            yield pa.RecordBatch.from_arrays([_binary(found[:, :1]), _binary(found[:, 1:])], ["a", "b"])
+            tail = place[-reach:], node[-reach:], sketch[-reach:]
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
     return neighbours
 
 
-def _store(df: DataFrame, name: str) -> DataFrame:
-    """The table, written to the shared folder and read back.
-
-    The written table replaces the shuffles behind it, so Spark is told to delete
-    their files when the write ends. Otherwise those of all passes stay on disk.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    before = spark.conf.get(DELETE_SHUFFLES)
-    spark.conf.set(DELETE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(DELETE_SHUFFLES, before)
-    return spark.read.parquet(path)
-
-
-def _candidates(nodes: DataFrame, first_order: int, orders: int, reach: int, compared: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of the nodes (node, signature, component) that may reach the threshold.
+def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of the nodes (node, signature) that may reach the threshold.
 
     The share of equal signature values estimates the similarity; pairs more than four
     standard deviations below the threshold are left out.
     """
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / compared) ** 0.5
-    places = nodes.select("node", "signature", "component").mapInArrow(
-        _arrange(first_order, orders, compared), "place binary, node binary, component binary, sketch binary")
-    return _store(places.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
-                  .mapInArrow(_neighbours(reach, least), "a binary, b binary").distinct(), "candidates")
+    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / COMPARED_VALUES) ** 0.5
+    places = nodes.select("node", "signature").mapInArrow(_arrange(ORDERS, COMPARED_VALUES),
+                                                          "place binary, node long, sketch binary")
+    return stored(places.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
+                  .mapInArrow(_neighbours(REACH, least), "a long, b long").distinct(), "candidates")
 
 
 def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -256,28 +178,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, shingles) of the nodes, from the text that each was taken from."""
     own = nodes.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "node")
-    return _store(_among(texts, nodes.select("doc_id", "text_key"))
+    return stored(_among(texts, nodes.select("doc_id", "text_key"))
                   .join(own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
-                  .select("node", "text").mapInArrow(_with_sets, "node binary, shingles array<long>"), "involved-sets")
+                  .select("node", "text").mapInArrow(_with_sets, "node long, shingles array<long>"), "involved-sets")
 
 
 def _labelled(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_key, n_shingles and component, the key of a set of shingles."""
+    """Per row of ``docs``: doc_id, text_key, n_shingles and component, the name of a set of shingles or NULL."""
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"),
                         F.col(f"`{text_column}`").alias("text")).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    described = _store(texts.mapInArrow(
-        _describe, "doc_id long, text_key long, n_shingles long, set_key binary, signature binary"), "text-sets")
-    nodes = _store(described.where("n_shingles > 0").select(F.col("set_key").alias("node"), "signature", "doc_id", "text_key")
+    described = stored(texts.mapInArrow(
+        _describe, "doc_id long, text_key long, n_shingles long, node long, signature binary"), "text-sets")
+    nodes = stored(described.where("n_shingles > 0").select("node", "signature", "doc_id", "text_key")
                    .dropDuplicates(["node"]), "distinct-sets")
 
-    candidates = _candidates(nodes.withColumn("component", F.col("node")), 0, FIRST_ORDERS, FIRST_REACH, FIRST_VALUES, percent)
-    crowd = _store(_among(nodes, _ends(candidates)).join(_ends(candidates).distinct(), "node", "left_semi"), "involved-nodes")
-    grown = _grow(crowd.select("node", "signature"), _sets(texts, crowd), candidates, percent)
-    components = _complete(texts, nodes, grown, percent)
-
-    return (described.select("doc_id", "text_key", "n_shingles", "set_key")
-            .join(components.toDF("set_key", "component"), "set_key", "left")
-            .withColumn("component", F.coalesce("component", "set_key")).drop("set_key"))
+    candidates = _candidates(nodes, percent)
+    involved = _among(nodes, _ends(candidates)).join(_ends(candidates).distinct(), "node", "left_semi")
+    links = stored(_confirmed(candidates, _sets(texts, involved), percent), "links")
+    missing = links_between_sets(texts.select("text"), described.agg(F.sum("n_shingles")).first()[0] or 0, percent,
+                                 connected_components(links))
+    return (described.drop("signature").join(connected_components(links.union(missing)), "node", "left")
+            .withColumn("component", F.coalesce("component", "node")).drop("node"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -309,7 +230,7 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     id and text, so one id may have several texts; of equal ones any single row stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    rows = _store(_labelled(docs, id_column, text_column, percent).where("n_shingles > 0")
+    rows = stored(_labelled(docs, id_column, text_column, percent).where("n_shingles > 0")
                   .select("component", key.alias("key")), "labelled-rows")
     first = rows.groupBy("component").agg(F.min("key").alias("first"))
     dropped = rows.join(first, "component").where("key != first").select("key").distinct()
@@ -325,77 +246,6 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     return kept.select("row.*")
 
 
-def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The nodes with the components that the links join made one."""
-    known = nodes.select("node", "component")
-    joined = (links.join(known.toDF("a", "component_a"), "a").join(known.toDF("b", "component_b"), "b")
-              .select("component_a", "component_b"))
-    merged = connected_components(joined).toDF("component", "merged")
-    return _store(nodes.join(merged, "component", "left")
-                  .withColumn("component", F.coalesce("merged", "component")).select(nodes.columns), "components")
-
-
-def _common_shingles(texts: DataFrame, n_texts: int) -> list[np.ndarray]:
-    """Shingles that several of about 20,000 texts have, in order, and how many of these texts have each."""
-    sample = texts.where(F.pmod("text_key", F.lit(max(1, n_texts // SAMPLED_TEXTS))) == 0)
-    counted = (sample.select(F.lit(b"").alias("node"), "text").mapInArrow(_with_sets, "node binary, shingles array<long>")
-               .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 2")
-               .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow())
-    shingles = counted["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return [np.append(shingles[order], np.uint64(2**64 - 1)), np.append(counted["count"].to_numpy()[order], 0)]
-
-
-def _complete(texts: DataFrame, nodes: DataFrame, grown: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of all nodes, after an exact join for the links that are still missing between components.
-
-    The smaller set of a pair needs fewer of its rarest shingles than the larger one. The
-    first shingle that both have leaves room for enough others after it, or the pair fails.
-    """
-    spark = texts.sparkSession
-    nodes_now = _store(nodes.join(grown, "node", "left").select(
-        "node", "doc_id", "text_key", F.coalesce("component", "node").alias("component")), "all-components")
-    common = spark.sparkContext.broadcast(_common_shingles(texts, nodes.count()))
-    rare = texts.select("text").mapInArrow(_rarest(common, percent), "shingle long, node binary, size long, place long")
-    named = F.xxhash64("node")
-    shared = _store(rare.groupBy("shingle").agg(F.min(named).alias("least"), F.max(named).alias("most"))
-                    .where("least != most").select("shingle"), "shared-shingles")
-    rare = _store(_among(rare, shared).join(shared, "shingle", "left_semi").distinct()
-                  .join(nodes_now.select("node", "component"), "node"), "rare-shingles")
-
-    smaller = rare.where(F.expr(f"{100 + percent} * (size - place + 1) >= {2 * percent} * size"))
-    meeting = (smaller.select("shingle", "component").distinct()
-               .join(rare.select("shingle", F.col("component").alias("other")).distinct(), "shingle")
-               .where("component != other"))
-    a = smaller.toDF(*(f"{c}_a" for c in smaller.columns))
-    b = rare.toDF(*(f"{c}_b" for c in rare.columns))
-    room = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + 1
-    pairs = (meeting.join(a, (F.col("shingle") == F.col("shingle_a")) & (F.col("component") == F.col("component_a")))
-             .join(b, (F.col("shingle") == F.col("shingle_b")) & (F.col("other") == F.col("component_b"))
-                   & (F.col("size_a") <= F.col("size_b"))
-                   & ((100 + percent) * room >= percent * (F.col("size_a") + F.col("size_b")))))
-    pairs = _store(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-                   .distinct(), "missing-candidates")
-    if pairs.isEmpty():
-        return nodes_now.select("node", "component")
-    involved = _store(_among(nodes_now, _ends(pairs)).join(_ends(pairs).distinct(), "node", "left_semi"), "involved-nodes")
-    links = _store(_confirmed(pairs, _sets(texts, involved), percent), "missing-links")
-    return _merged(nodes_now.select("node", "component"), links)
-
-
-def _grow(crowd: DataFrame, sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the crowd: links among the candidates, then further passes until one finds no new link."""
-    nodes = crowd.withColumn("component", F.col("node"))
-    order = FIRST_ORDERS
-    while True:
-        links = _store(_confirmed(candidates, sets, percent), "links")
-        if links.isEmpty():
-            return nodes.select("node", "component")
-        nodes = _merged(nodes, links)
-        candidates = _candidates(nodes, order, LATER_ORDERS, LATER_REACH, LATER_VALUES, percent)
-        order += LATER_ORDERS
-
-
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups over the ``documents`` table."""
     return near_duplicates(Tables(spark, folder).read("documents"))

@@ -2,7 +2,7 @@
 
 Two sets that reach the threshold must meet on one of their few rarest n-grams, so only
 these prefixes are joined. Rarity is counted over all texts: n-grams are dealt out
-by ranges of their hashes, and each range returns those that several texts have.
+by ranges of their hashes, and each range sends back those that several texts have.
 A text with too many n-grams of its own can't reach the threshold with any other
 and drops out at once.
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm.graph import connected_components
-from runway.llm.near_duplicates import shingle_sets
+from runway.llm.shingles import set_number, shingle_sets
 from runway.llm.stored import stored
 from runway.llm.words import blocks, mix
 from runway.sources.tables import Tables
@@ -37,11 +37,6 @@ BLOCK_SHINGLES = 400_000
 SKETCH_WORDS = 16
 
 
-def set_number(shingles: np.ndarray) -> np.int64:
-    """A 64-bit name of a set: equal sets have equal names."""
-    return mix(np.sum(mix(shingles ^ np.uint64(len(shingles))), dtype=np.uint64, keepdims=True)).view(np.int64)[0]
-
-
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(1)):
@@ -56,25 +51,46 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values))
 
 
-def _dealt(sets: dict[int, np.ndarray], ranges: int) -> pa.RecordBatch:
-    """One row for each range of hashes: the sets with shingles there, and these shingles."""
-    nodes, values = np.array(list(sets), np.int64), np.concatenate(list(sets.values()))
-    sizes = np.array([len(s) for s in sets.values()], np.int32)
-    owner = np.repeat(np.arange(len(nodes)), sizes)
-    part = ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+def _dealt(part: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, owner: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """One row for each part: the sets with shingles there, and the values of these shingles.
+
+    ``part``, ``owner`` (an index into ``nodes`` and ``sizes``) and ``values`` have one element for each shingle.
+    """
     order = np.argsort(part, kind="stable")
-    part, owner, values = part[order], owner[order], values[order]
-    runs = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
+    part, owner = part[order], owner[order]
+    runs = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))[:len(part)])
     counts = np.diff(np.append(runs, len(part))).astype(np.int32)
-    filled, first, of_part = np.unique(part[runs], return_index=True, return_counts=True)
-    bounds = np.append(runs[first], len(part)) * 8
-    return pa.RecordBatch.from_arrays(
-        [pa.array(filled), _lists(nodes[owner[runs]], of_part), _lists(sizes[owner[runs]], of_part), _lists(counts, of_part),
-         pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values)])],
-        ["range", "nodes", "sizes", "counts", "shingles"])
+    filled, first, sets = np.unique(part[runs], return_index=True, return_counts=True)
+    bounds = np.append(runs[first], len(part))
+    packed = [pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer((bounds * v.itemsize).astype(np.int32)),
+                                                               pa.py_buffer(v[order])]) for v in values]
+    return pa.table([pa.array(filled, pa.int32()), _lists(nodes[owner[runs]], sets), _lists(sizes[owner[runs]], sets),
+                     _lists(counts, sets), *packed], ["range", "nodes", "sizes", "counts", "shingles", "sets"][:4 + len(packed)])
+
+
+def _gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The dealt rows of one part: sets, their sizes, how many shingles each has here, and the values of all shingles."""
+    def flat(name: str) -> np.ndarray:
+        return table[name].combine_chunks().flatten().to_numpy()
+
+    def unpacked(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+
+    return flat("nodes"), flat("sizes"), flat("counts"), [
+        unpacked(name, kind) for name, kind in (("shingles", np.uint64), ("sets", np.int32)) if name in table.column_names]
+
+
+def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
 
 
 def _deal(ranges: int):
+    """Shingles, dealt out by their own hashes."""
+    def dealt(sets: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sizes, shingles = np.array([len(s) for s in sets.values()], np.int32), np.concatenate(list(sets.values()))
+        yield from _dealt(_range_of(shingles, ranges), np.array(list(sets), np.int64), sizes,
+                          np.repeat(np.arange(len(sets)), sizes), shingles).to_batches()
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
         held = 0
@@ -85,40 +101,55 @@ def _deal(ranges: int):
                         sets[node] = shingles
                         held += len(shingles)
                 if held >= HELD_SHINGLES:
-                    yield _dealt(sets, ranges)
+                    yield from dealt(sets)
                     sets, held = {}, 0
         if sets:
-            yield _dealt(sets, ranges)
+            yield from dealt(sets)
     return deal
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one range: for each set, its shingles that other sets have too, and how many sets have them."""
-    def flat(name: str) -> np.ndarray:
-        return table[name].combine_chunks().flatten().to_numpy()
-
-    shingles = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]])
-    nodes, first, own = np.unique(flat("nodes"), return_index=True, return_inverse=True)
-    counts = flat("counts")
-    once = np.zeros(len(counts), bool)
-    once[first] = True
-    owner, sizes = np.repeat(own, counts), flat("sizes")[first]
-    once = np.repeat(once, counts)
-    shingles, owner = shingles[once], owner[once]
-    order = np.argsort(shingles)
-    shingles, owner = shingles[order], owner[order]
-    runs = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-    sets = np.diff(np.append(runs, len(shingles)))
-    sets = np.repeat(sets, sets).astype(np.int32)
-    several = np.flatnonzero(sets > 1)
-    several = several[np.argsort(owner[several], kind="stable")]
-    found, lengths = np.unique(owner[several], return_counts=True)
-    return pa.table([pa.array(nodes[found]), pa.array(sizes[found]), _lists(shingles[several].view(np.int64), lengths),
-                     _lists(sets[several], lengths)], ["node", "size", "shingles", "sets"])
+def _shared(ranges: int):
+    """Of the shingles of one range: those that several sets have, and how many, dealt out by the hashes of the sets."""
+    def shared(table: pa.Table) -> pa.Table:
+        nodes, sizes, counts, (shingles,) = _gathered(table)
+        nodes, first, own = np.unique(nodes, return_index=True, return_inverse=True)
+        once = np.zeros(len(counts), bool)
+        once[first] = True
+        owner, once = np.repeat(own, counts), np.repeat(once, counts)
+        shingles, owner = shingles[once], owner[once]
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        runs = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        sets = np.diff(np.append(runs, len(shingles)))
+        sets = np.repeat(sets, sets).astype(np.int32)
+        several = np.flatnonzero(sets > 1)
+        several = several[np.argsort(owner[several], kind="stable")]
+        part = _range_of(mix(nodes.view(np.uint64)), ranges)[owner[several]]
+        return _dealt(part, nodes, sizes[first], owner[several], shingles[several], sets[several])
+    return shared
+
+
+def _able(percent: int):
+    """Of the sets of one part: those that can reach the threshold, with their shared shingles, the rarest first."""
+    def able(table: pa.Table) -> pa.Table:
+        nodes, sizes, counts, (shingles, sets) = _gathered(table)
+        nodes, first, own = np.unique(nodes, return_index=True, return_inverse=True)
+        sizes = sizes[first]
+        enough = 100 * np.bincount(own, counts, len(nodes)) >= percent * sizes.astype(np.int64)
+        owner = np.repeat(own, counts)
+        kept = np.flatnonzero(enough[owner])
+        kept = kept[np.lexsort((shingles[kept], sets[kept], owner[kept]))]
+        return pa.table([pa.array(nodes[enough]), pa.array(sizes[enough]),
+                         _lists(shingles[kept].view(np.int64), np.bincount(owner[kept], minlength=len(nodes))[enough])],
+                        ["node", "size", "shingles"])
+    return able
 
 
 def _joined(percent: int):
-    """Links (a, b) among the sets of a block, or between two blocks, that connect all that are linked."""
+    """Links (a, b) among the sets of a block, or between two blocks, that connect all that are linked.
+
+    Sets with the same ``known`` group are connected already.
+    """
     def joined(table: pa.Table) -> pa.Table:
         table = table.take(pc.sort_indices(table, [("size", "ascending"), ("node", "ascending")]))
         lists = table["shingles"].combine_chunks()
@@ -141,7 +172,8 @@ def _joined(percent: int):
         starts = np.searchsorted(ids[indexed], np.arange(len(ids) + 1))
         prefix = bounds[:-1] + np.clip(size - -(-percent * size // 100) + 1 - alone, 0, lengths)
 
-        group, shares, links = np.arange(len(names)), np.zeros(len(ids) + 1, bool), []
+        group = np.unique(table["known"].to_numpy(), return_inverse=True)[1]
+        shares, links = np.zeros(len(ids) + 1, bool), []
         for j in range(len(names)):
             own = ids[bounds[j]:prefix[j]]
             meets = starts[own + 1] - starts[own]
@@ -197,8 +229,8 @@ def _blocks(sets: DataFrame) -> DataFrame:
     cut = sets.join(clusters.drop("shingles"), "component").withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
     together = F.pmod(F.xxhash64("component"), F.lit(small // BLOCK_SHINGLES + 1))
     pair = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (cut.select("node", "size", "shingles", "own", "blocks", "component", pair)
-            .select("node", "size", "shingles", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
+    return (cut.select("node", "known", "size", "shingles", "own", "blocks", "component", pair)
+            .select("node", "known", "size", "shingles", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
                     F.when(F.col("blocks") == 1, together).otherwise(F.col("component")).alias("cluster"),
                     F.when(F.col("blocks") == 1, -1).otherwise(F.least("own", "other")).alias("low"),
                     F.greatest("own", "other").alias("high")))
@@ -209,23 +241,25 @@ def described_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_describe, "doc_id long, n_shingles long, node long")
 
 
-def links_between_sets(texts: DataFrame, n_shingles: int, percent: int) -> DataFrame:
+def links_between_sets(texts: DataFrame, n_shingles: int, percent: int, known: DataFrame | None = None) -> DataFrame:
     """Links (a, b) between sets that share ``percent`` % of their union, enough to connect all sets that such links connect.
 
     ``texts`` has one column; ``n_shingles`` is about the number of their shingles and
-    sets how many ranges they are dealt to. Links are found by the exact join described above.
+    sets how many ranges they are dealt to. ``known`` (node, component) names sets that are
+    connected already; only links between different components are looked for then.
     """
     ranges = n_shingles // HELD_SHINGLES + 1
-    dealt = texts.mapInArrow(_deal(ranges), "range int, nodes array<long>, sizes array<int>, counts array<int>, shingles binary")
-    shared = stored(dealt.groupBy("range").applyInArrow(_shared, "node long, size int, shingles array<long>, sets array<int>"),
-                    "shared-shingles")
-    able = (shared.groupBy("node").agg(F.max("size").alias("size"), F.sum(F.size("shingles")).alias("shared"))
-            .where(f"100 * shared >= {percent} * size").select("node"))
-    rarest = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("sets", "shingles"))))
-    sets = stored(shared.join(able, "node", "left_semi").groupBy("node")
-                  .agg(F.max("size").alias("size"), rarest["shingles"].alias("shingles")), "able-sets")
-    sets = stored(sets.join(_clusters(sets, percent), "node"), "clustered-sets")
-    return stored(_blocks(sets).groupBy("cluster", "low", "high").applyInArrow(_joined(percent), "a long, b long"), "links")
+    kinds = "range int, nodes array<long>, sizes array<int>, counts array<int>, shingles binary"
+    sets = stored(texts.mapInArrow(_deal(ranges), kinds).groupBy("range").applyInArrow(_shared(ranges), f"{kinds}, sets binary")
+                  .groupBy("range").applyInArrow(_able(percent), "node long, size int, shingles array<long>"), "able-sets")
+    clustered = sets.join(_clusters(sets, percent), "node")
+    if known is None:
+        clustered = clustered.withColumn("known", F.col("node"))
+    else:
+        clustered = (clustered.join(known.toDF("node", "known"), "node", "left")
+                     .withColumn("known", F.coalesce("known", "node")))
+    clustered = stored(clustered, "clustered-sets")
+    return stored(_blocks(clustered).groupBy("cluster", "low", "high").applyInArrow(_joined(percent), "a long, b long"), "links")
 
 
 def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:

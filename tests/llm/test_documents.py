@@ -74,12 +74,11 @@ def test_near_duplicates_equal_all_pairs(docs, texts, search, monkeypatch):
 
 
 def test_every_neighbour_that_agrees_enough_is_confirmed():
-    nodes = np.array([[b"%016d" % i] for i in range(4)])
     sketch = np.tile(np.arange(20, dtype=np.uint8), (4, 1))
     sketch[2, :3], sketch[3, :15] = 99, 77
-    places = pa.RecordBatch.from_arrays([_binary(np.zeros((4, 9), ">u2")), _binary(nodes), _binary(nodes), _binary(sketch)],
-                                        ["place", "node", "component", "sketch"])
-    found = [(int(r["a"]), int(r["b"])) for b in _neighbours(3, 0.7)(iter([places])) for r in b.to_pylist()]
+    places = pa.RecordBatch.from_arrays([_binary(np.zeros((4, 9), ">u2")), pa.array(range(4), pa.int64()), _binary(sketch)],
+                                        ["place", "node", "sketch"])
+    found = [(r["a"], r["b"]) for b in _neighbours(3, 0.7)(iter([places])) for r in b.to_pylist()]
     assert sorted(found) == [(0, 1), (0, 2), (1, 2)]
 
 
