@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from runway.llm.words import LOWER, Block, blocks
 from runway.sources.tables import Tables
@@ -187,9 +188,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: dict[str,
     text = F.col(f"`{text_column}`")
     chosen = docs.select(*(c.alias(name) for name, c in columns.items()),
                          F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"), text.alias("judged_text"))
-    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema[:-2]]
-    return chosen.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)),
-                             ", ".join([*types, "lang_pred string", "score double"]))
+    return chosen.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), StructType(
+        [*chosen.schema[:-2], StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def held_out() -> Column:

@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from runway.llm.words import NEWLINE, SHINGLE_WORDS, SPACE, Block, blocks, find_words, mix, span_hashes, windows
 from runway.sources.tables import Tables
@@ -105,8 +106,8 @@ def rule_ledger(docs: DataFrame, columns: dict[str, Column] | None = None, text_
     """
     columns = columns or {"doc_id": F.col("doc_id").cast("long")}
     chosen = docs.select(*(c.alias(name) for name, c in columns.items()), F.col(f"`{text_column}`").alias("measured_text"))
-    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema if f.name != "measured_text"]
-    measured = chosen.mapInArrow(_measure_batches, ", ".join([*types, *(f"{m} long" for m in MEASURES)]))
+    measured = chosen.mapInArrow(_measure_batches, StructType(
+        [f for f in chosen.schema if f.name != "measured_text"] + [StructField(m, LongType()) for m in MEASURES]))
     bits = [F.when(F.expr(condition), F.lit(1 << i)).otherwise(0) for i, condition in enumerate(RULES.values())]
     return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
 

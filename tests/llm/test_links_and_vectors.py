@@ -77,6 +77,17 @@ def test_texts_with_a_letter_have_a_language(spark):
         assert sorted(map(tuple, kept), key=lambda r: r[0]) == [r for r in rows if r[1] and r[1][0].isalpha()]
 
 
+def test_stages_keep_columns_of_any_name_and_a_language_named_like_the_unknown_one(spark):
+    french = "le chat dort sous la table pendant que il pleut dehors et la nuit tombe"
+    german = "der Hund liegt unter dem Tisch weil es draussen regnet und die Nacht kommt"
+    rows = [(i, f"{i} {text}", lang, "own", -1, 2, "x", "y", None) for i, (text, lang) in enumerate([(french, "und"), (german, "de")] * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, judged string, failures long, n_words long, "
+                                       "measured_text string, row string, `odd name` string")
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.language_id):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(tuple(r)[:8] for r in kept.collect()) == [r[:8] for r in rows]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
     rows = [(1, a), (2, a + " more"), (2, b), (2, c), (2, c), (3, b + " more"), (None, d), (None, d), (None, d + " more"),
