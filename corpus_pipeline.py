@@ -18,24 +18,24 @@ from runway.session import scratch_path
 from runway.sources.tables import Tables
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each row as one value beside its text, so that its columns can have any names."""
+    return docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"), F.col("text"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule of the current policy."""
-    ledger = rule_ledger(docs.withColumn("judged", F.col("text")), {c: F.col(f"`{c}`") for c in docs.columns}, "judged")
-    return ledger.where(passes()).select(*(f"`{c}`" for c in docs.columns))
+    """Drop documents that break a rule of the current policy. All columns of the others stay as they are."""
+    return rule_ledger(_rows(docs), {"row": F.col("row")}).where(passes()).select("row.*")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, which have no language; ``lang`` keeps its value.
+    """Drop documents that have no language, which are those without a letter. All columns of the others stay as they are.
 
-    Without labels to learn from no text gets a language, and all with a letter stay.
+    A text with a letter stays whatever language it is taken for, also if nothing was
+    learned or a label has the same name as the unknown language.
     """
-    model = fit_languages(docs.where(~held_out()))
-    if not model.names:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs.withColumn("judged", F.col("text")),
-                                model, {f"own_{c}": F.col(f"`{c}`") for c in docs.columns}, "judged")
-    kept = judged.where(F.col("lang_pred") != UNKNOWN)
-    return kept.select(*(F.col(f"`own_{c}`").alias(c) for c in docs.columns))
+    judged = identify_languages(_rows(docs), fit_languages(docs.where(~held_out())), {"row": F.col("row")})
+    return judged.where((F.col("lang_pred") != UNKNOWN) | F.col("row.text").rlike(r"\p{L}")).select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
