@@ -1,18 +1,9 @@
-"""The chat bot's message log as streams: redelivery removal and per-user conversation state.
+"""The chat bot's message log as a stream without redeliveries.
 
-Dedupe: per message id, the first delivery opens a ten-minute period; later
+Per message id, the first delivery opens a ten-minute period; later
 deliveries inside it are dropped (without extending it) and one at or after
 its end opens a new period. State per message id lives in
 ``applyInPandasWithState`` and expires by event time.
-
-Session state: a user's button presses are state writes (step and chosen
-origin, destination, airline, time). A write ten minutes or more after the
-previous write starts from an empty state; texts and paging buttons change
-nothing and do not extend the session. Picking a time is a write only when
-the chosen flight has a stored prediction, which is resolved in bulk for all
-time picks of a micro-batch with the request-answering join. Each
-micro-batch folds every user's events, in time order, onto that user's stored
-state; the state table is versioned like the other stream-maintained tables.
 """
 
 from __future__ import annotations
@@ -20,31 +11,17 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from runway.operators.upsert import upsert_latest
-from runway.plans.flights import flight_table
-from runway.plans.predictions import prediction_table
-from runway.plans.serving import answers_from
 from runway.session import scratch_path
 from runway.sources import schemas
-from runway.sources.tables import Tables, stream_path
+from runway.sources.tables import stream_path
 from runway.streaming.tables import _run, file_stream
-from runway.streaming.versions import VersionedTable
 
 PERIOD = timedelta(minutes=10)
 MESSAGE_COLUMNS = ["message_id", "user_id", "sent_at", "received_at", "msg_type", "button_id", "body"]
-_STORED_COLUMNS = ["user_id", "step", "origin", "destination", "airline", "chosen_time", "last_write_at",
-                   "expires_at", "latest_origin", "latest_destination", "latest_airline"]
-STATE_COLUMNS = ["user_id", "step", "origin", "destination", "airline", "chosen_time", "last_write_at", "expires_at"]
-_STORED_DDL = ("user_id string, step string, origin string, destination string, airline string, "
-               "chosen_time string, last_write_at timestamp, expires_at timestamp, latest_origin string, "
-               "latest_destination string, latest_airline string")
-
 
-# ---------------------------------------------------------------- dedupe
 
 def _dedupe_groups(period_us: int):
     def run(key, frames, state):
@@ -84,136 +61,3 @@ def dedupe_messages(spark: SparkSession, root: str, output: str | None = None, c
                          max_files_per_trigger)
     _run(dedupe_stream(stream).writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
     return spark.read.schema(schemas.INTERACTIONS).parquet(output)
-
-
-# ---------------------------------------------------------------- session state
-
-def _value(prefix: str) -> F.Column:
-    b = F.col("button_id")
-    return F.when(b.startswith(prefix), F.regexp_replace(F.substring(b, len(prefix) + 1, F.length(b)), "_", " "))
-
-
-def _fold(period: timedelta):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        stored = pdf[pdf["__kind"] == 0]
-        events = pdf[pdf["__kind"] == 1].sort_values(["sent_at", "message_id"], kind="stable")
-        s = {c: None for c in ["step", "origin", "destination", "airline", "chosen_time", "last_write_at"]}
-        latest = {"latest_origin": None, "latest_destination": None, "latest_airline": None}
-        if len(stored):
-            row = stored.iloc[0]
-            s.update({c: row[c] for c in s})
-            latest.update({c: row[c] for c in latest})
-        for d in (s, latest):
-            for c, v in d.items():
-                if v is not None and pd.isna(v):
-                    d[c] = None
-        wrote = len(stored) > 0
-        for e in events.itertuples(index=False):
-            b, t = e.button_id, e.sent_at
-            if b is None or pd.isna(b):
-                continue
-            expired = s["last_write_at"] is None or t >= s["last_write_at"] + period
-            change = None
-            if b == "btn_yes":
-                change = {"step": "SELECTING_ORIGIN"}
-            elif b == "btn_no":
-                change = {"step": "IDLE"}
-            elif b.startswith("sel_origin_"):
-                change = {"step": "SELECTING_DESTINATION", "origin": e.value}
-                latest["latest_origin"] = e.value
-            elif b.startswith("sel_dest_"):
-                change = {"step": "SELECTING_AIRLINE", "destination": e.value}
-                latest["latest_destination"] = e.value
-            elif b.startswith("sel_airline_"):
-                change = {"step": "SELECTING_TIME", "airline": e.value}
-                latest["latest_airline"] = e.value
-            elif b.startswith("sel_time_"):
-                complete = not expired and all(s[f] is not None for f in ("origin", "destination", "airline"))
-                if complete and bool(e.found):
-                    change = {"step": "IDLE", "chosen_time": e.value}
-            if change is None:
-                continue
-            if expired:
-                s.update({"step": "IDLE", "origin": None, "destination": None, "airline": None, "chosen_time": None})
-            s.update(change)
-            s["last_write_at"] = t
-            wrote = True
-        if not wrote:
-            return pd.DataFrame(columns=_STORED_COLUMNS)
-        out = {"user_id": pdf["user_id"].iloc[0], **s, "expires_at": s["last_write_at"] + period, **latest}
-        return pd.DataFrame([out])
-    return run
-
-
-def _with_time_pick_verdicts(events: DataFrame, stored: DataFrame | None, flights: DataFrame,
-                             airports: DataFrame, history: DataFrame) -> DataFrame:
-    """Adds ``found`` to time picks: whether the flight of the user's latest choices has a prediction."""
-    ev = events.select("message_id", "user_id", "sent_at", "button_id",
-                       F.coalesce(_value("sel_origin_"), _value("sel_dest_"), _value("sel_airline_"),
-                                  _value("sel_time_")).alias("value"))
-    order = Window.partitionBy("user_id").orderBy("sent_at", "message_id").rowsBetween(Window.unboundedPreceding, -1)
-    latest = {name: F.last(_value(prefix), ignorenulls=True).over(order)
-              for name, prefix in [("o", "sel_origin_"), ("d", "sel_dest_"), ("a", "sel_airline_")]}
-    ev = ev.select("*", *[c.alias(f"__{n}") for n, c in latest.items()])
-    if stored is not None:
-        prior = stored.select("user_id", F.col("latest_origin").alias("__po"),
-                              F.col("latest_destination").alias("__pd"), F.col("latest_airline").alias("__pa"))
-        ev = ev.join(prior, "user_id", "left")
-        for n in "oda":
-            ev = ev.withColumn(f"__{n}", F.coalesce(F.col(f"__{n}"), F.col(f"__p{n}")))
-    picks = (ev.where(F.col("button_id").startswith("sel_time_") & F.col("__o").isNotNull()
-                      & F.col("__d").isNotNull() & F.col("__a").isNotNull())
-             .select(F.col("message_id").alias("request_id"), F.col("sent_at").alias("asked_at"),
-                     F.col("__o").alias("origin_city"), F.col("__d").alias("dest_city"),
-                     F.col("__a").alias("airline_name"), F.col("value").alias("dep_time"))
-             .dropDuplicates(["request_id"]))
-    verdicts = answers_from(picks, flights, airports, history).select(
-        F.col("request_id").alias("message_id"), (F.col("verdict") != "NO_PREDICTION").alias("found"))
-    return ev.select("message_id", "user_id", "sent_at", "button_id", "value").join(verdicts, "message_id", "left")
-
-
-def fold_batch(events: DataFrame, stored: DataFrame | None, flights: DataFrame, airports: DataFrame,
-               history: DataFrame, period: timedelta = PERIOD) -> DataFrame:
-    """Next stored state table after folding a batch of deduplicated events, user by user."""
-    flagged = _with_time_pick_verdicts(events, stored, flights, airports, history)
-    rows = flagged.select("user_id", F.lit(1).alias("__kind"), "message_id", "sent_at", "button_id", "value",
-                          F.coalesce(F.col("found"), F.lit(False)).alias("found"))
-    if stored is not None:
-        users = rows.select("user_id").distinct()
-        state_rows = stored.join(users, "user_id", "left_semi").select(
-            "user_id", F.lit(0).alias("__kind"), *[c for c in stored.columns if c != "user_id"])
-        rows = rows.unionByName(state_rows, allowMissingColumns=True)
-    for c, t in [("step", "string"), ("origin", "string"), ("destination", "string"), ("airline", "string"),
-                 ("chosen_time", "string"), ("last_write_at", "timestamp"), ("expires_at", "timestamp"),
-                 ("latest_origin", "string"), ("latest_destination", "string"), ("latest_airline", "string"),
-                 ("message_id", "string"), ("sent_at", "timestamp"), ("button_id", "string"), ("value", "string"),
-                 ("found", "boolean")]:
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(None).cast(t))
-    folded = rows.groupBy("user_id").applyInPandas(_fold(pd.Timedelta(period)), _STORED_DDL)
-    if stored is None:
-        return folded
-    return upsert_latest(stored.withColumn("__v", F.lit(0)), folded.withColumn("__v", F.lit(1)),
-                         ["user_id"], ["__v"]).drop("__v")
-
-
-def session_state(spark: SparkSession, root: str, table_dir: str | None = None, checkpoint: str | None = None,
-                  source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each user's current conversation state, from the message log read as a stream."""
-    t = Tables(spark, root)
-    flights, airports, history = flight_table(t), t.airports, prediction_table(t)
-    table_dir = table_dir or scratch_path(spark, "session-state")
-    checkpoint = checkpoint or scratch_path(spark, "session-state-checkpoint")
-    versions = VersionedTable(spark, table_dir)
-    stream = dedupe_stream(file_stream(spark, source or stream_path(root, "interactions"), schemas.INTERACTIONS,
-                                       max_files_per_trigger))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = versions.read(before=batch_id)
-        versions.write(fold_batch(batch, stored, flights, airports, history), batch_id)
-
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    latest = versions.read()
-    if latest is None:
-        return spark.createDataFrame([], _STORED_DDL).select(*STATE_COLUMNS)
-    return latest.select(*STATE_COLUMNS)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import Window
@@ -99,23 +98,3 @@ def test_dedupe_matches_brute_force_across_batches(spark, sf001):
     got = chat.dedupe_messages(spark, sf001, output=out, checkpoint=ckpt, source=landing, max_files_per_trigger=1)
     pdf = spark.read.parquet(f"{sf001}/interactions.parquet").select("message_id", "received_at").toPandas()
     assert {(r.message_id, pd.Timestamp(r.received_at)) for r in got.collect()} == _brute_dedupe(pdf)
-
-
-def test_session_expiry_is_not_extended_by_text(spark):
-    t0 = datetime(2025, 3, 1, 8, 0, 0)
-    # made-up chat events for one user: origin at 0 min, a text at 9 min, destination at 11 min
-    rows = [("m1", "u1", t0, t0, "interactive", "sel_origin_Port_Harcourt", None),
-            ("m2", "u1", t0 + timedelta(minutes=9), t0 + timedelta(minutes=9), "text", None, "hello"),
-            ("m3", "u1", t0 + timedelta(minutes=11), t0 + timedelta(minutes=11), "interactive", "sel_dest_Abuja", None),
-            ("m4", "u2", t0, t0, "interactive", "sel_origin_Lagos", None),
-            ("m5", "u2", t0 + timedelta(minutes=5), t0 + timedelta(minutes=5), "interactive", "btn_no", None)]
-    events = spark.createDataFrame(rows, chat.schemas.INTERACTIONS)
-    empty_flights = spark.createDataFrame([], "flight_id string, sched_dep_time timestamp, origin_iata string, "
-                                              "dest_iata string, airline_name string, airline_iata_code string")
-    airports = spark.createDataFrame([], "icao_code string, iata_code string, name string, city string")
-    history = spark.createDataFrame([], "unique_key string, stage int, prediction int, predicted_at timestamp")
-    state = {r.user_id: r for r in chat.fold_batch(events, None, empty_flights, airports, history).collect()}
-    assert state["u1"].step == "SELECTING_AIRLINE" and state["u1"].origin is None
-    assert state["u1"].destination == "Abuja"
-    assert state["u2"].step == "IDLE" and state["u2"].origin == "Lagos"
-    assert state["u2"].expires_at - state["u2"].last_write_at == timedelta(minutes=10)
