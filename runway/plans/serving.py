@@ -33,8 +33,12 @@ def schedule_order() -> list:
     return [F.col("sched_dep_time"), F.col("airline_name").asc_nulls_last(), F.col("flight_id")]
 
 
-def schedule_rows(requests: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each request's flights on the UTC day it was asked, with the request's choices carried along."""
+def schedule_rows(requests: DataFrame, flights: DataFrame, airports: DataFrame, chosen: bool = False) -> DataFrame:
+    """Each request's flights on the UTC day it was asked, with the request's choices carried along.
+
+    With ``chosen``, only those of the chosen airline at exactly the chosen HH:mm:00. Both are
+    then join keys, so a request doesn't meet all flights of a busy route.
+    """
     ca = city_airports(airports)
     origins = ca.select(F.col("city_key").alias("__oc"), F.col("iata_code").alias("origin_iata"))
     dests = ca.select(F.col("city_key").alias("__dc"), F.col("iata_code").alias("dest_iata"))
@@ -45,7 +49,14 @@ def schedule_rows(requests: DataFrame, flights: DataFrame, airports: DataFrame)
     pairs = req.join(origins, "__oc").join(dests, "__dc")
     f = flights.select("flight_id", "sched_dep_time", "origin_iata", "dest_iata", "airline_name",
                        "airline_iata_code", F.to_date("sched_dep_time").alias("__day"))
-    rows = pairs.join(f, ["origin_iata", "dest_iata", "__day"])
+    keys = ["origin_iata", "dest_iata", "__day"]
+    if chosen:
+        keys += ["__airline", "__time"]
+        pairs = pairs.withColumns({"__airline": F.upper(strip(F.col("req_airline"))),
+                                   "__time": F.concat(F.col("req_time"), F.lit(":00.000000"))})
+        f = f.withColumns({"__airline": F.upper(strip(F.col("airline_name"))),
+                           "__time": F.date_format("sched_dep_time", "HH:mm:ss.SSSSSS")})
+    rows = pairs.join(f, keys)
     return rows.select("request_id", "asked_at", "req_airline", "req_time", "flight_id", "sched_dep_time",
                        "origin_iata", "dest_iata", "airline_name", "airline_iata_code")
 
@@ -59,10 +70,9 @@ def _airline_match() -> F.Column:
     return F.upper(strip(F.col("airline_name"))) == F.upper(strip(F.col("req_airline")))
 
 
-def first_matches(upcoming: DataFrame) -> DataFrame:
+def first_matches(requests: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per request, the first upcoming flight of the chosen airline at exactly the chosen HH:mm:00."""
-    exact = F.date_format("sched_dep_time", "HH:mm:ss.SSSSSS") == F.concat(F.col("req_time"), F.lit(":00.000000"))
-    rows = upcoming.where(_airline_match() & exact)
+    rows = upcoming_rows(schedule_rows(requests, flights, airports, chosen=True))
     order = F.struct("sched_dep_time", F.col("airline_name"), "flight_id")
     best = rows.groupBy("request_id").agg(F.min_by(F.struct("flight_id", "sched_dep_time", "origin_iata", "dest_iata",
                                                             "airline_iata_code", "airline_name"), order).alias("__f"))
@@ -78,7 +88,7 @@ def _names(df: DataFrame, airports: DataFrame) -> DataFrame:
 
 def answers_from(requests: DataFrame, flights: DataFrame, airports: DataFrame, history: DataFrame) -> DataFrame:
     """One answer per request: its flight, airport names, time of day, stored prediction and verdict."""
-    first = first_matches(upcoming_rows(schedule_rows(requests, flights, airports)))
+    first = first_matches(requests, flights, airports)
     resolved = requests.select("request_id").join(first, "request_id", "left")
     resolved = _names(resolved, airports)
     resolved = resolved.withColumn("unique_key", flight_key(F.col("airline_iata_code"), F.col("sched_dep_time"),
@@ -140,9 +150,9 @@ def airline_departure_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_matching_flight(spark: SparkSession, root: str) -> DataFrame:
-    _, rows = _requests_job(spark, root)
-    return first_matches(upcoming_rows(rows)).select("request_id", "flight_id", "sched_dep_time", "origin_iata",
-                                                     "dest_iata", "airline_iata_code")
+    t = Tables(spark, root)
+    return first_matches(t.route_requests, flight_table(t), t.airports).select(
+        "request_id", "flight_id", "sched_dep_time", "origin_iata", "dest_iata", "airline_iata_code")
 
 
 def lookup_predictions(spark: SparkSession, root: str) -> DataFrame:
