@@ -174,54 +174,49 @@ def chronological_split(spark: SparkSession, root: str, cutoff=TRAIN_CUTOFF) ->
     return labelled.select(*FLIGHT_KEY, split.alias("split"))
 
 
+def _totals_before(totals: DataFrame, keys: list[str], bucket: timedelta) -> DataFrame:
+    """(keys, time, earlier_sum, earlier_n): totals of all strictly earlier times of the same keys.
+
+    ``totals`` has the sum and number ``n`` of each time. Running sums inside a time bucket are
+    added to those of the buckets before it, so a window holds the distinct times of one bucket.
+    """
+    slot = F.floor(F.unix_micros("time") / F.lit(bucket // timedelta(microseconds=1)))
+    totals = totals.groupBy(*keys, "time").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n")).withColumn("slot", slot)
+    inside = Window.partitionBy(*keys, "slot").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = totals.groupBy(*keys, "slot").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))
+    slots = slots.select(*keys, "slot", *(F.coalesce(F.sum(c).over(across), F.lit(0)).alias(f"before_{c}") for c in ("sum", "n")))
+    return totals.join(slots, [*keys, "slot"]).select(
+        *keys, "time", *((F.col(f"before_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"earlier_{c}")
+                         for c in ("sum", "n")))
+
+
 def time_aware_encoding_from(rows: DataFrame, k: float = SMOOTHING_K, bucket: timedelta = timedelta(days=1),
                              group_cols=("airline_name", "route"), value: str = "delay_min",
                              out: str = "time_aware_delay_enc") -> DataFrame:
     """Smoothed group delay from strictly earlier departures only.
 
     For a flight at t, the prior g and the group's n and m use only rows with
-    a departure strictly before t and a known delay. Running sums are split by
-    time bucket: a within-bucket running frame plus the totals of all earlier
-    buckets, so no single window holds a whole group or the whole history.
+    a departure strictly before t and a known delay. Delays are summed per group and
+    distinct time first, and the rows get their totals by a join, so no task
+    holds all flights of a day.
     """
-    width = int(bucket.total_seconds() * 1_000_000)
-    gcols = list(group_cols)
-    v = F.col(value).cast("double")
-    t = F.unix_micros(F.col("sched_dep_time"))
-    base = rows.withColumn("__t", t).withColumn("__b", F.floor(t / F.lit(width))).withColumn("__v", v)
-
-    before = Window.partitionBy("__b").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
-    base = base.withColumn("__ws", F.sum("__v").over(before)).withColumn("__wn", F.count("__v").over(before))
-    per_bucket = base.groupBy("__b").agg(F.sum("__v").alias("__s"), F.count("__v").alias("__n"))
-    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("__b", F.sum("__s").over(earlier).alias("__ps"), F.sum("__n").over(earlier).alias("__pn"))
-    base = base.join(prior, "__b", "left")
-
-    keyed = all_present(gcols)
-    gbefore = Window.partitionBy(*gcols, "__b").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
-    base = (base.withColumn("__gws", F.when(keyed, F.sum("__v").over(gbefore)))
-                .withColumn("__gwn", F.when(keyed, F.count("__v").over(gbefore))))
-    per_group = base.where(keyed).groupBy(*gcols, "__b").agg(F.sum("__v").alias("__s"), F.count("__v").alias("__n"))
-    gearlier = Window.partitionBy(*gcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    gprior = per_group.select(*gcols, "__b", F.sum("__s").over(gearlier).alias("__gps"),
-                              F.sum("__n").over(gearlier).alias("__gpn"))
-    base = base.join(gprior, [*gcols, "__b"], "left")
-
-    z = F.lit(0)
-    gs = F.coalesce(F.col("__ps"), z) + F.coalesce(F.col("__ws"), z)
-    gn = F.coalesce(F.col("__pn"), z) + F.coalesce(F.col("__wn"), z)
-    ns = F.coalesce(F.col("__gps"), z) + F.coalesce(F.col("__gws"), z)
-    nn = (F.coalesce(F.col("__gpn"), z) + F.coalesce(F.col("__gwn"), z)).cast("double")
-    g = gs / gn
-    m = ns / nn
-    kk = F.lit(float(k))
-    enc = F.when(gn == 0, F.lit(None)).when(nn == 0, g).otherwise(nn / (nn + kk) * m + kk / (nn + kk) * g)
-    return base.select(*rows.columns, enc.cast("double").alias(out))
+    keys = list(group_cols)
+    per_time = rows.groupBy(*keys, F.col("sched_dep_time").alias("time")).agg(
+        F.sum(F.col(value).cast("double")).alias("sum"), F.count(value).alias("n")).withColumn("sum", F.coalesce("sum", F.lit(0.0)))
+    overall = _totals_before(per_time, [], bucket).toDF("sched_dep_time", "__all_sum", "__all_n")
+    of_group = _totals_before(per_time.where(all_present(keys)), keys, bucket).toDF(*keys, "sched_dep_time", "__own_sum", "__own_n")
+    both = rows.join(overall, "sched_dep_time", "left").join(of_group, [*keys, "sched_dep_time"], "left")
+    n = F.coalesce("__own_n", F.lit(0)).cast("double")
+    prior = F.try_divide("__all_sum", "__all_n")
+    smoothed = n / (n + F.lit(float(k))) * F.try_divide("__own_sum", n) + F.lit(float(k)) / (n + F.lit(float(k))) * prior
+    return both.select(*rows.columns, F.when(n == 0, prior).otherwise(smoothed).cast("double").alias(out))
 
 
 def time_aware_encoding(spark: SparkSession, root: str, k: float = SMOOTHING_K) -> DataFrame:
-    rows = enriched_flights(Tables(spark, root), keep=["delay_min"])
-    return time_aware_encoding_from(rows, k).select(*FLIGHT_KEY, "time_aware_delay_enc")
+    """The encoding of every cleaned flight. Weather adds no flights and no delays, so it isn't joined."""
+    flights = with_keys(clean_flights_from(flight_table(Tables(spark, root)), keep=["delay_min"]))
+    return time_aware_encoding_from(flights, k).select(*FLIGHT_KEY, "time_aware_delay_enc")
 
 
 def concurrent_departures(spark: SparkSession, root: str, window: timedelta = timedelta(minutes=30)) -> DataFrame:
