@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.session import checkpoint_root
+from runway.llm.stored import stored, without_shuffles
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,15 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with all smaller ones, under the smallest neighbour, which keeps components
     intact and ends in stars after a logarithmic number of rounds. Minima are
     combined before the shuffle and a hub is only ever joined to one row, so its
-    edges can be split over tasks. Each round is checkpointed to the shared
+    edges can be split over tasks. Each round is written to the shared
     folder. Loops and NULL ends are ignored; an empty input gives no rows.
     """
-    checkpoint_root(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
-    edges = (edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-             .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct().checkpoint())
+    edges = stored(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+                   .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "edges")
     while not _are_stars(edges):
-        edges = _hang_smaller(_hang_larger(edges)).checkpoint()
+        edges = stored(_hang_smaller(_hang_larger(edges)), "edges")
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return stars.union(edges.select("low", "low").distinct())
 
@@ -34,7 +33,8 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
         edges.select("low", F.lit(0), F.lit(1)))
     roles = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
-    return roles.where("below + above > 1").isEmpty()
+    with without_shuffles(edges.sparkSession):
+        return roles.where("below + above > 1").isEmpty()
 
 
 def _hang_larger(edges: DataFrame) -> DataFrame:
