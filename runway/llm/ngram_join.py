@@ -32,7 +32,7 @@ from runway.llm.words import blocks, mix
 from runway.sources.tables import Tables
 
 PERCENT = 80
-HELD_SHINGLES = 4_000_000
+HELD_SHINGLES = 2_000_000
 BLOCK_SHINGLES = 400_000
 SKETCH_WORDS = 16
 
@@ -89,7 +89,7 @@ def _deal(ranges: int):
     def dealt(sets: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         sizes, shingles = np.array([len(s) for s in sets.values()], np.int32), np.concatenate(list(sets.values()))
         yield from _dealt(_range_of(shingles, ranges), np.array(list(sets), np.int64), sizes,
-                          np.repeat(np.arange(len(sets)), sizes), shingles).to_batches()
+                          np.repeat(np.arange(len(sets), dtype=np.int32), sizes), shingles).to_batches()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
@@ -115,7 +115,7 @@ def _shared(ranges: int):
         nodes, first, own = np.unique(nodes, return_index=True, return_inverse=True)
         once = np.zeros(len(counts), bool)
         once[first] = True
-        owner, once = np.repeat(own, counts), np.repeat(once, counts)
+        owner, once = np.repeat(own.astype(np.int32), counts), np.repeat(once, counts)
         shingles, owner = shingles[once], owner[once]
         order = np.argsort(shingles)
         shingles, owner = shingles[order], owner[order]
