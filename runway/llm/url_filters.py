@@ -21,6 +21,7 @@ from runway.sources.tables import Tables
 ALLOW, BLOCK = "allow", "block"
 RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 TRACKING = r"(?<=[?&])(?:utm_\w+|fbclid|gclid|ref)=[^&]*&?"
+FULL_URL = r"^[A-Za-z][A-Za-z0-9+.-]*://"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 CANONICAL_TAG = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
@@ -87,7 +88,7 @@ def _absolute(target: Column, page: Column) -> Column:
     start = F.when(path.startswith("/"), "").when(folder == "", "/").otherwise(folder)
     full_path = F.when(path == "", path_of(page)).otherwise(_without_dots(F.concat(start, path)))
     rest = F.substring(target, F.length(path) + 1, F.length(target))
-    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target).when(target.startswith("//"), F.concat(scheme, target))
+    return (F.when(target.rlike(FULL_URL), target).when(target.startswith("//"), F.concat(scheme, target))
             .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None).when(target.startswith("#"), page)
             .otherwise(F.concat(scheme, F.lit("//"), host_of(page), full_path, rest)))
 
@@ -113,7 +114,8 @@ def judge_urls(pages: DataFrame, edges: DataFrame, rules: dict[str, str] | None
     """Per row of ``pages``: page_id, host, path, rule and verdict.
 
     ``edges`` connects equivalent URLs. A fitting rule decides; else an allowed
-    member of the URL's component, else a blocked one, else ``default``. NULL URLs
+    member of the URL's component, else a blocked one, else ``default``. Only full URLs have
+    a say in a component: an address may hold another URL, which isn't its own. NULL URLs
     and those without ``://`` have an empty host and path, no rule and the default
     verdict. Repeated rows, ids and URLs keep their rows.
     """
@@ -122,7 +124,7 @@ def judge_urls(pages: DataFrame, edges: DataFrame, rules: dict[str, str] | None
     url = F.col("url")
     components = connected_components(edges)
     said = decision(fitting_rule(host_of(F.col("node")), path_of(F.col("node")), rules), rules)
-    decided = (components.withColumn("said", said).where("said IS NOT NULL").groupBy("component")
+    decided = (components.where(F.col("node").rlike(FULL_URL)).withColumn("said", said).where("said IS NOT NULL").groupBy("component")
                .agg(F.min("said").alias("inherited")))
     inherited = components.join(decided, "component").select("node", "inherited")
     judged = (pages.select(F.col(f"`{id_column}`").alias("page_id"), F.col(f"`{url_column}`").alias("url"))
