@@ -73,9 +73,14 @@ def _search(answers: int):
             for query, vector, place in zip(queries["query"], asked, places):
                 place = place[place >= 0]
                 scores = vectors[place] @ vector
-                best = np.argsort(-scores, kind="stable")[:answers + 1]
-                for i in best.tolist():
-                    found.extend((query, vec_id, scores[i]) for vec_id in own["ids"][place[i]])
+                best: dict[int, float] = {}
+                for i in np.argsort(-scores, kind="stable").tolist():
+                    if len(best) > answers and scores[i] < last:
+                        break
+                    last = scores[i]
+                    for vec_id in own["ids"][place[i]]:
+                        best.setdefault(vec_id, last)
+                found.extend((query, vec_id, score) for vec_id, score in best.items())
         return pd.DataFrame(found, columns=["query", "vec_id", "score"])
     return search
 
@@ -84,10 +89,12 @@ def search_index(index: DataFrame, queries: DataFrame, answers: int) -> DataFram
     """The nearest rows of the index for each query (vec_id, vector), other than the query's own id.
 
     Returns query_id, rank from 1, vec_id and score, the inner product in double
-    precision; ties go to the smaller id.
+    precision; ties go to the smaller id. A query is searched by its vector, so the
+    vectors of one id have answers of their own, which are merged at the end.
     """
     queries = usable(queries)
-    distinct = queries.groupBy("vector").agg(F.min("vec_id").alias("query"))
+    distinct = (queries.groupBy("vector").agg(F.min("vec_id").alias("first"))
+                .select("vector", F.xxhash64("first", "vector").alias("query")))
     blocks = distinct.select("query", "vector", F.size("vector").alias("size"),
                              _shards("block", distinct.count(), BLOCK_QUERIES))
     shards = index.select("shard", "size").distinct()
@@ -97,10 +104,13 @@ def search_index(index: DataFrame, queries: DataFrame, answers: int) -> DataFram
     found = (offered.groupBy("shard", "size", "block").cogroup(asked.groupBy("to_shard", "to_size", "in_block"))
              .applyInPandas(_search(answers), "query long, vec_id long, score double"))
     order = [F.desc("score"), F.asc("vec_id")]
+    found = found.repartition("query").groupBy("query", "vec_id").agg(F.max("score").alias("score"))
     best = (found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
             .where(F.col("rank") <= answers + 1).drop("rank"))
     named = queries.join(distinct, "vector").select(F.col("vec_id").alias("query_id"), "query").distinct()
-    return (named.join(best, "query").where("vec_id != query_id")
+    merged = (named.join(best, "query").where("vec_id != query_id").repartition("query_id")
+              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+    return (merged
             .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
             .where(F.col("rank") <= answers).select("query_id", "rank", "vec_id", "score"))
 
@@ -111,8 +121,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, answers: int = 20, id_col
 
     NULL ids, and vectors that are NULL, empty, all 0 or have NULL or non-finite
     components, take no part. Only vectors of the same length are compared. Repeated
-    rows count once; an id with several vectors gets the best answers to any of them, and an
-    empty table gives no rows.
+    rows count once. An id with several vectors gets the best answers to any of them and
+    stands in an answer once, with its best score. An empty table gives no rows.
     """
     rows = (vectors.select(F.col(f"`{id_column}`").cast("long").alias("vec_id"),
                            F.col(f"`{vector_column}`").cast("array<double>").alias("vector"))
