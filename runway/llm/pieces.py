@@ -9,6 +9,7 @@ all its places. Pieces are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import cache
@@ -16,6 +17,8 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from runway.llm.words import span_hashes
 
@@ -26,16 +29,28 @@ MEMO_PIECES = 400_000
 
 @cache
 def character_classes() -> np.ndarray:
-    """The class of every code point."""
+    """The class of every code point.
+
+    The tokenizers library has character tables of its own, which decide about the
+    characters that are too new for Python's.
+    """
     classes = np.zeros(0x110000, dtype=np.uint8)
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for run in regex.finditer(pattern, everything):
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        for run in regex.finditer(pattern + "+", everything):
             classes[ord(run[0][0]):ord(run[0][-1]) + 1] = kind
+        new = "".join(c for c in map(chr, np.flatnonzero(classes == kind)) if unicodedata.category(c) == "Cn")
+        classes[_codes(new)] = OTHER
+        for run, _ in Split(Regex(f"[^{pattern}]+"), "removed").pre_tokenize_str(new):
+            classes[_codes(run)] = kind
     classes[WHITE_SPACE] = SPACE
     return classes
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+
+
 @dataclass
 class TextRun:
     """Several texts as one string, where each begins and ends, and the spans of special tokens."""
@@ -80,7 +95,7 @@ def cut_pieces(run: TextRun, keep_spaces: bool) -> Pieces:
     space makes pieces of its own; without, white space is dropped and each
     number character stands alone.
     """
-    codes = np.frombuffer(run.string.encode("utf-32-le"), dtype="<u4")
+    codes = _codes(run.string)
     size = len(codes)
     if not size:
         return Pieces(np.zeros(0, np.int64), np.zeros(0, np.int64), codes)

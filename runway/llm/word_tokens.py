@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import tempfile
 import unicodedata
 import uuid
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.normalizers import NFC, Lowercase, Sequence
 
 from runway.llm.byte_tokens import tokenizer_folder
 from runway.llm.pieces import Memo, TextRun, cut_pieces, distinct_pieces, join_texts, spread
@@ -33,8 +35,9 @@ VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 LEXICON_WORDS = 50_000
 LONGEST_LEXICON_WORD = 32
-FREQUENT_IN_TASK = 5
 COUNTED_WORDS = 400_000
+GROWING_SCRIPTS = re.compile("[\u0860-\u1dff\u2c00-\u2dff\ua000-\U0010ffff]")
+NEWEST = Sequence([NFC(), Lowercase()])
 
 
 def byte_characters() -> list[str]:
@@ -46,7 +49,12 @@ def byte_characters() -> list[str]:
 
 
 def normalize(text: str) -> str:
-    """Composed and lower-case, character by character, so a final sigma is like any other."""
+    """Composed and lower-case, character by character, so a final sigma is like any other.
+
+    Scripts that still grow are left to the tokenizers library, whose tables may be newer than Python's.
+    """
+    if not text.isascii() and GROWING_SCRIPTS.search(text):
+        return NEWEST.normalize_str(text)
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
@@ -203,10 +211,10 @@ def _count_words(folder: str):
         special = word_vocabulary(folder).special
         counts: dict[str, int] = {}
 
-        def frequent() -> pa.RecordBatch:
-            kept = {w: n for w, n in counts.items() if n >= FREQUENT_IN_TASK}
+        def counted() -> pa.RecordBatch:
+            short = {w: n for w, n in counts.items() if len(w.encode()) <= LONGEST_LEXICON_WORD}
             counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(short.keys(), pa.string()), pa.array(short.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for _, _, run in _runs(batch.column(0), special):
@@ -214,19 +222,18 @@ def _count_words(folder: str):
                 for word, n in zip(distinct.texts, np.bincount(distinct.places, minlength=len(distinct.texts)).tolist()):
                     counts[word] = counts.get(word, 0) + n
                 if len(counts) > COUNTED_WORDS:
-                    yield frequent()
-        yield frequent()
+                    yield counted()
+        yield counted()
     return count
 
 
 def frequent_words(docs: DataFrame, folder: str, text_column: str = "text") -> list[str]:
-    """The 50,000 most frequent words over all texts, ties by the word.
+    """The 50,000 most frequent words of up to 32 bytes over all texts, ties by the word.
 
-    Each task counts all its words and reports those met at least five times, which
-    every word frequent enough for the lexicon is.
+    Each task reports a count for every distinct word, and the counts of all tasks are summed.
     """
     counted = docs.select(F.col(f"`{text_column}`")).mapInArrow(_count_words(folder), "word string, n long")
-    top = (counted.where(F.octet_length("word") <= LONGEST_LEXICON_WORD).groupBy("word").agg(F.sum("n").alias("n"))
+    top = (counted.groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(LEXICON_WORDS))
     return [r.word for r in top.collect()]
 
