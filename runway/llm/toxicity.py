@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runway.llm.words import LOWER, Block, blocks, find_words, mix, span_hashes
 from runway.sources.tables import Tables
 
 TRAINING_TEXTS_PER_LABEL = 2500
+TRAINING_CHARACTERS_PER_LABEL = 20_000_000
 FEATURES = 1 << 18
 EPOCHS = 160
 STEP = 0.15
@@ -134,15 +135,20 @@ def fit_sentences(texts: list[str], labels: np.ndarray, weights: np.ndarray) ->
 def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """Learn from documents (doc_id, text) and labels (doc_id, toxic).
 
-    At most 2,500 labelled texts of each kind, chosen by a hash of the id, are
-    used; each kind is weighted by its share of all labels.
+    At most 2,500 labelled ids of each kind, chosen by a hash of the id, are used, with
+    one text each, and no more texts once those before hold 20 million characters; each
+    kind is weighted by its share of all labels.
     """
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    in_order = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = []
     for kind in sorted(counts):
         chosen = labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS_PER_LABEL)
-        rows.append(docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas())
+        texts = (docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+                 .withColumn("before", F.sum(F.coalesce(F.length("text"), F.lit(0))).over(in_order)))
+        rows.append(texts.where(F.coalesce("before", F.lit(0)) < TRAINING_CHARACTERS_PER_LABEL)
+                    .select("text", F.lit(kind).alias("toxic")).toPandas())
     if not rows:
         return SentenceModel(np.zeros(FEATURES), START)
     texts = [t or "" for part in rows for t in part["text"]]
