@@ -3,7 +3,7 @@
 A suffix automaton of some labelled text knows every substring of it. A text is
 cut greedily into the longest phrases that the automaton accepts; the better the
 language fits, the longer its phrases. The number of phrases per character,
-relative to what texts of that language usually need, is the language's cost,
+relative to what texts of other languages need, is the language's cost,
 and the cheapest language wins.
 """
 
@@ -23,7 +23,8 @@ from runway.sources.tables import Tables
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 160
-SAMPLE_CHARACTERS = 400
+LANGUAGE_BYTES = 48_000
+ALL_BYTES = 480_000
 STRETCH = 256
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -112,7 +113,7 @@ class PhraseCounter:
 
 @dataclass
 class LanguageModel:
-    """A phrase counter and the usual phrases per character for each language."""
+    """A phrase counter for each language, and the phrases per character it needs for other languages."""
 
     names: list[str]
     counters: list[PhraseCounter]
@@ -136,26 +137,32 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from rows (text, lang) with a language.
 
-    For each language, 400 characters from the middle of up to 160 different
-    texts, chosen by hash, are collected: most make the automaton, every fourth sets the
-    usual number of phrases. These bounds keep the automata small whatever the input.
+    For each language, up to 160 different whole texts, chosen by hash and short ones first,
+    are collected until they hold 48,000 bytes, or an equal share of 480,000 where there are
+    more than ten languages. At least one text is taken. These bounds keep the automata small
+    whatever the input.
+
+    How many phrases an automaton usually needs is measured on the texts of the other
+    languages. So neither copies of a learned text nor a small number of texts change it.
     """
-    usable = labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    middle = f"substring(text, greatest(1, (length(text) - {SAMPLE_CHARACTERS}) div 2), {SAMPLE_CHARACTERS})"
-    passages = (usable.select("lang", F.xxhash64("text").alias("place"), F.expr(middle).alias("text"))
-               .groupBy("lang", "place").agg(F.min("text").alias("text")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    usable = (labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+              .select("lang", "text", F.xxhash64("text").alias("place"), F.octet_length("text").alias("size")))
+    names = usable.select("lang", "place", "size").distinct()
+    limit = min(LANGUAGE_BYTES, ALL_BYTES // max(names.select("lang").distinct().count(), 1))
+    own = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(limit // 8)), "place")
+    chosen = (names.withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= SAMPLE_TEXTS)
+              .withColumn("before", F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, -1)))
+              .where(F.coalesce("before", F.lit(0)) < limit).select("lang", "place", "rank"))
+    sample = usable.join(F.broadcast(chosen), ["lang", "place"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}
-    for row in passages.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS).orderBy("lang", "rank").collect():
+    for row in sample.orderBy("lang", "rank").collect():
         texts.setdefault(row.lang, []).append(row.text)
-    model = LanguageModel(list(texts), [], np.ones(len(texts)))
-    checks = []
-    for own in texts.values():
-        check = own[3::4] or own
-        learned = [t for i, t in enumerate(own) if i % 4 != 3]
-        model.counters.append(PhraseCounter.of(b" ".join(plain(b).data.tobytes() for b in blocks(pa.array(learned)))))
-        checks.append(next(blocks(pa.array(["\n".join(check)]))))
-    model.usual = np.array([model.costs(check)[0, i] for i, check in enumerate(checks)])
+    learned = [next(blocks(pa.array(["\n".join(own)]))) for own in texts.values()]
+    model = LanguageModel(list(texts), [PhraseCounter.of(plain(own).data.tobytes()) for own in learned], np.ones(len(texts)))
+    if len(texts) > 1:
+        costs = np.concatenate([model.costs(own) for own in learned])
+        np.fill_diagonal(costs, 0)
+        model.usual = costs.sum(axis=0) / (len(texts) - 1)
     return model
 
 
