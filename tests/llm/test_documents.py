@@ -15,14 +15,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from runway.llm.languages import fit_languages, identify_languages
+from runway.llm.languages import PhraseCounter, fit_languages, identify_languages
 from runway.llm.near_duplicates import _binary, _neighbours, near_duplicates
 from runway.llm.packing import pack_documents
 from runway.llm.quality_rules import ablation, passes, rule_ledger
 from runway.llm.section_tokens import section_tokens
 from runway.llm.site_quality import score_quality
 from runway.llm.toxicity import score_toxicity, train
-from runway.llm.word_tokens import encode_documents
+from runway.llm.word_tokens import encode_documents, frequent_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, judged int"
 ODD = [None, "", " ", "\n\n\t", "one", "two words", "one", "İstanbul ΑΣ Σ", "it's we'll 'S <|endoftext|> a  b\n ", "日本 ١٢ 👍", "a" * 3000]
@@ -152,6 +152,55 @@ def test_languages_are_told_apart_on_unseen_text(spark, sf001):
     assert identify_languages(docs, fit_languages(docs.limit(0)), {}).select("lang_pred").distinct().collect() == [("und",)]
 
 
+def test_every_language_is_found_with_few_texts_and_copies_among_them(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    few = [("La suno brilas super la maro kaj la birdoj kantas en la arboj de la granda urbo.", "eo"),
+           ("Mia amiko loĝas en malgranda domo apud la rivero kaj li ŝatas legi librojn vespere.", "eo"),
+           ("La infanoj ludas en la ĝardeno dum la patrino kuiras la manĝon por la tuta familio.", "eo")]
+    known = docs.where(~unseen).select("text", "lang").union(spark.createDataFrame(few * 50, "text string, lang string"))
+    new = spark.createDataFrame([("La knabo kuris tra la arbaro kaj trovis belan floron apud la granda ŝtono.", "eo")], "text string, lang string")
+    judged = identify_languages(docs.where(unseen).select("text", "lang").union(new), fit_languages(known), {"lang": F.col("lang")})
+    assert judged.where("lang IS NOT NULL AND lang != lang_pred").count() == 0
+
+
+def test_phrases_are_the_longest_known_ones():
+    """Against a search for each phrase in the learned text."""
+    r = random.Random(2)
+    known, text = ("".join(r.choices("abc ", k=200)) for _ in range(2))
+    text = " ".join((text + "xyz abcabc").split())
+    phrases, start = 1, 0
+    for end in range(1, len(text) + 1):
+        if text[start:end] not in known:
+            phrases, start = phrases + 1, end - (text[end - 1] in known)
+    counter = PhraseCounter.of(known.encode())
+    column = np.frombuffer(text.encode(), np.uint8)[:, None]
+    assert counter.count(column, np.ones_like(column, dtype=bool)).tolist() == [phrases]
+
+
+def test_new_characters_are_cut_like_the_tokenizer_cuts_them(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [f"a{chr(c)}b{chr(c)}1" for c in (0x0558, 0x1C89, 0x1C8A, 0x088F, 0xA7CB, 0x10D40, 0x13460, 0x323B0, 0xE0FFF)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in encode_documents(docs).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
+def test_the_lexicon_holds_the_most_frequent_words(spark, monkeypatch):
+    """Also words that no task meets often."""
+    monkeypatch.setattr("runway.llm.word_tokens.LEXICON_WORDS", 2)
+    docs = spark.createDataFrame([("often rare%d" % i,) for i in range(8)] + [("local local local",)], "text string").repartition(9)
+    assert frequent_words(docs, os.environ["TOKENIZER_DIR"]) == ["often", "rare"]
+
+
+def test_a_repeated_labelled_id_sends_one_text(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr("runway.llm.toxicity.fit_sentences", lambda texts, labels, weights: sent.extend(texts))
+    docs = spark.range(20000).selectExpr("id % 2 AS doc_id", "concat('text ', id) AS text")
+    train(docs, spark.createDataFrame([(0, 0), (1, 1), (1, 1)], "doc_id long, toxic int"))
+    assert len(sent) == 2
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     """The insult is an invented word."""
     r = random.Random(3)

@@ -46,6 +46,29 @@ def test_relative_targets_start_from_the_page(spark):
         assert not any("mailto" in other for _, other in edges)
 
 
+def test_addresses_inside_an_address_have_no_say(spark):
+    urls = ["http://a.org/go?to=http://b.net/x", "http://archive.com/web/http://x.net/", "http://b.net/x", "http://a.org/fr/http://x.net/"]
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, equivalent_urls(pages)).collect()}
+    assert found == {0: (None, "allow"), 1: (None, "allow"), 2: ("net/", "block"), 3: ("org/fr/", "allow")}
+    none = pages.limit(0)
+    assert judge_urls(none, equivalent_urls(none)).count() == 0
+
+
+def test_vectors_of_one_id_are_searched_apart(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(200, 8))
+    ids = [0, 0, 0, 0, 7, 7, *range(100, 294)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, "vec_id = 0").orderBy("rank").collect()
+    best: dict[int, float] = {}
+    for i, score in zip(ids[4:], (vectors[:4] @ vectors[4:].T).max(axis=0)):
+        best[i] = max(score, best.get(i, -np.inf))
+    expected = sorted(best.items(), key=lambda p: (-p[1], p[0]))[:20]
+    assert [r.vec_id for r in found] == [i for i, _ in expected] and np.allclose([r.score for r in found], [s for _, s in expected])
+    assert nearest_vectors(table.limit(0), "vec_id = 0").count() == 0
+
+
 def test_nearest_vectors_reach_the_recall_and_skip_unusable_rows(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 16)).astype(np.float32)
