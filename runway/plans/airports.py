@@ -11,6 +11,7 @@ from runway.operators.rules import failed_rules, split_by_reasons
 from runway.plans.defaults import CITY_RANK, OTHER_CITY_RANK
 from runway.sources.airport_files import normalize_airport_directory, read_airport_files
 from runway.sources.tables import Tables
+from runway.sources.upload_files import read_upload_files, refused_files
 
 AIRPORT_COLUMNS = ["icao_code", "iata_code", "name", "city", "country_code", "latitude_deg", "longitude_deg",
                    "created_at"]
@@ -96,6 +97,26 @@ def with_uploaded_cities(airports: DataFrame, uploads: DataFrame) -> DataFrame:
                            for c in AIRPORT_COLUMNS])
 
 
+def import_upload_files(airports: DataFrame, folder: str, default_country: str = "NG", output: str | None = None,
+                        rejects: str | None = None) -> DataFrame:
+    """The airport table after the uploaded files of a folder: new airports first, then the cities they serve.
+
+    With ``rejects``, refused records are written with their file name and all reasons, and
+    files of other formats by name. ``output`` takes the table, which must be a new location.
+    """
+    spark = airports.sparkSession
+    uploads = read_upload_files(spark, folder)
+    table, rejected = load_airport_rows(uploads, airports, default_country)
+    table = with_uploaded_cities(table, uploads)
+    if rejects:
+        rejected.write.mode("overwrite").parquet(f"{rejects}/records")
+        refused_files(spark, folder).write.mode("overwrite").parquet(f"{rejects}/files")
+    if output:
+        table.write.parquet(output)
+        return spark.read.parquet(output)
+    return table
+
+
 def with_directory_countries(airports: DataFrame, uploads: DataFrame) -> DataFrame:
     """Country by IATA from the first directory row in file order; ``resolved`` tells whether one was found."""
     rows = (uploads.where((F.col("file_kind") == "directory") & ~is_blank(F.col("country_code")))
