@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -26,6 +25,7 @@ from runway.operators.ranges import count_in_range
 from runway.plans.defaults import SMOOTHING_K, TRAIN_CUTOFF
 from runway.plans.enrich import enriched_flights
 from runway.plans.flights import clean_flights_from, flight_table, with_keys, with_labels
+from runway.session import stored
 from runway.sources.flight_feed import FLIGHT_KEY
 from runway.sources.tables import Tables
 
@@ -110,10 +110,9 @@ def feature_pipeline(k: float = SMOOTHING_K, output_mode: str = "columns") -> Pi
 
 
 def training_frame(tables: Tables) -> DataFrame:
-    """Flights with weather, carrying the delay and labels, persisted for fit and transform."""
+    """Flights with weather, carrying the delay and labels, stored because fitting reads them several times."""
     rows = enriched_flights(tables, keep=["delay_min", "actual_dep_time"])
-    rows = with_labels(rows).drop("actual_dep_time")
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(with_labels(rows).drop("actual_dep_time"), "training-frame")
 
 
 def train_rows(rows: DataFrame, cutoff=TRAIN_CUTOFF) -> DataFrame:
