@@ -2,8 +2,9 @@
 
 Per message id, the first delivery opens a ten-minute period; later
 deliveries inside it are dropped (without extending it) and one at or after
-its end opens a new period. State per message id lives in
-``applyInPandasWithState`` and expires by event time.
+its end opens a new period. The open periods live in ``applyInPandasWithState``
+and expire by event time. Ids share a state in groups, as most are delivered
+once or twice and a Python call for each would cost far more than its rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from runway.session import scratch_path
@@ -20,6 +22,7 @@ from runway.sources.tables import stream_path
 from runway.streaming.tables import _run, file_stream
 
 PERIOD = timedelta(minutes=10)
+MESSAGE_GROUPS = 1024
 MESSAGE_COLUMNS = ["message_id", "user_id", "sent_at", "received_at", "msg_type", "button_id", "body"]
 
 
@@ -28,16 +31,22 @@ def _dedupe_groups(period_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        opened = state.get[0] if state.exists else None
+        opened = dict(zip(*state.get)) if state.exists else {}
         rows = pd.concat(list(frames), ignore_index=True).sort_values("received_at", kind="stable")
         micros = rows["received_at"].astype("datetime64[us]").astype("int64")
         keep = []
-        for i, t in zip(rows.index, micros):
-            if opened is None or t >= opened + period_us:
+        for i, message, t in zip(rows.index, rows["message_id"], micros):
+            if message not in opened or t >= opened[message] + period_us:
                 keep.append(i)
-                opened = int(t)
-        state.update((opened,))
-        state.setTimeoutTimestamp((opened + period_us) // 1000 + 1)
+                opened[message] = t
+        # No later row is older than the watermark, so periods that ended before it can't drop any.
+        ended = state.getCurrentWatermarkMs() * 1000 - period_us
+        opened = {message: t for message, t in opened.items() if t > ended}
+        if opened:
+            state.update((list(opened), list(opened.values())))
+            state.setTimeoutTimestamp((max(opened.values()) + period_us) // 1000 + 1)
+        elif state.exists:
+            state.remove()
         if keep:
             yield rows.loc[keep, MESSAGE_COLUMNS]
     return run
@@ -47,8 +56,10 @@ def dedupe_stream(messages: DataFrame, period: timedelta = PERIOD, lateness: str
     """Drop redeliveries of a message id inside the ten-minute period its kept delivery opened."""
     period_us = int(period.total_seconds() * 1_000_000)
     return (messages.withWatermark("received_at", lateness)
-            .groupBy("message_id")
-            .applyInPandasWithState(_dedupe_groups(period_us), schemas.INTERACTIONS, "opened long", "append",
+            .withColumn("message_group", F.pmod(F.xxhash64("message_id"), F.lit(MESSAGE_GROUPS)))
+            .groupBy("message_group")
+            .applyInPandasWithState(_dedupe_groups(period_us), schemas.INTERACTIONS,
+                                    "message_ids array<string>, opened array<long>", "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 

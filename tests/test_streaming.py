@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runway.plans import flights, predictions, serving, weather
+from runway.sources import schemas
 from runway.streaming import chat, scoring
 from runway.streaming import tables as st
 from tests.conftest import rows_of
@@ -98,3 +100,18 @@ def test_dedupe_matches_brute_force_across_batches(spark, sf001):
     got = chat.dedupe_messages(spark, sf001, output=out, checkpoint=ckpt, source=landing, max_files_per_trigger=1)
     pdf = spark.read.parquet(f"{sf001}/interactions.parquet").select("message_id", "received_at").toPandas()
     assert {(r.message_id, pd.Timestamp(r.received_at)) for r in got.collect()} == _brute_dedupe(pdf)
+
+
+def test_redeliveries_are_found_with_few_states_for_many_messages(spark):
+    """Message ids and times made up for the test: each is delivered once to four times, some exactly ten minutes apart."""
+    landing = os.path.join(tempfile.mkdtemp(prefix="runway-stream-"), "landing")
+    start, minutes = datetime(2025, 3, 1, 8), [0, 9.99, 10, 10.5]
+    rows = [(f"m{i}", "a", start, start + timedelta(minutes=i % 50 + m), "text", None, "hi")
+            for i in range(6000) for m in minutes[:1 + i % 4]]
+    spark.createDataFrame(rows, schemas.INTERACTIONS).repartition(3).write.parquet(landing)
+    query = (chat.dedupe_stream(st.file_stream(spark, landing, schemas.INTERACTIONS)).writeStream.format("memory")
+             .queryName("kept_messages").trigger(availableNow=True).start())
+    query.awaitTermination()
+    kept = {(r.message_id, pd.Timestamp(r.received_at)) for r in spark.table("kept_messages").collect()}
+    assert kept == _brute_dedupe(pd.DataFrame([(r[0], r[3]) for r in rows], columns=["message_id", "received_at"]))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= chat.MESSAGE_GROUPS
