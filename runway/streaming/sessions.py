@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from runway.plans.flights import flight_table
 from runway.plans.predictions import prediction_table
 from runway.plans.serving import answers_from
-from runway.session import scratch_path
+from runway.session import scratch_path, stored
 from runway.sources import schemas
 from runway.sources.tables import Tables, stream_path
 from runway.streaming.chat import PERIOD, dedupe_stream
@@ -122,19 +122,15 @@ def session_state(spark: SparkSession, root: str, table_dir: str | None = None,
     64 parts of the stored table, of which a micro-batch rewrites those with new presses.
     """
     t = Tables(spark, root)
-    stored = []
-    for name, df in (("flights", flight_table(t)), ("predictions", prediction_table(t))):
-        path = scratch_path(spark, f"session-{name}")
-        df.write.parquet(path)
-        stored.append(spark.read.parquet(path))
-    flights, history = stored
+    flights, history = stored(flight_table(t), "session-flights"), stored(prediction_table(t), "session-predictions")
     table = PartedTable(spark, table_dir or scratch_path(spark, "session-state"),
                         F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)))
     stream = dedupe_stream(file_stream(spark, source or stream_path(root, "interactions"), schemas.INTERACTIONS,
                                        max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = state_presses(batch)
+        # Stored, as each reading of the batch would run the stateful removal of redeliveries again.
+        new = stored(state_presses(batch), "session-presses")
         parts = table.touched(new)
         if not parts:
             return
